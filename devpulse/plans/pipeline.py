@@ -1,0 +1,124 @@
+"""The archive-to-tables pipeline as one lazily built chain of DataFrames.
+
+``ArchivePipeline`` wires the stages once: decode (the only Python step) -> parse -> validate ->
+fallback flag -> normalise, and exposes every intermediate, so each derived table is a
+projection of the same parsed lines. The batch and streaming ingest jobs materialise
+``flagged`` once and fan it out to the four tables, the ledger, the quarantine and the metrics.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from devpulse.operators import dedup, normalize, parse, quality
+from devpulse.operators.normalize import EventRule
+from devpulse.sources import archive
+from devpulse.sources.archive import STATUS_COMPLETE, STATUS_TRUNCATED
+
+
+def in_window(landed: DataFrame, start: str | None, end: str | None) -> DataFrame:
+    """Landed archive objects whose file hour lies in ``[start, end)``; others dropped."""
+    objects = archive.archive_objects(landed)
+    if start is not None:
+        objects = objects.where(F.col("file_hour") >= F.to_timestamp(F.lit(start)))
+    if end is not None:
+        objects = objects.where(F.col("file_hour") < F.to_timestamp(F.lit(end)))
+    return objects.drop("file_hour")
+
+
+@dataclass
+class ArchivePipeline:
+    """All stages from landed archive objects to normalised rows.
+
+    ``landed`` has the binary-file shape ``path, modification_time, length, content``;
+    ``bot_patterns`` are lower-case substrings marking bot logins; ``rules`` add or override
+    what event types derive.
+    """
+
+    landed: DataFrame
+    bot_patterns: Sequence[str]
+    rules: Iterable[EventRule] | None = None
+    keep: tuple[str, ...] = (STATUS_COMPLETE, STATUS_TRUNCATED)
+    decoded_override: DataFrame | None = field(default=None, repr=False)
+
+    @cached_property
+    def resolved_rules(self) -> dict[str, EventRule]:
+        return normalize.resolve_rules(self.rules)
+
+    @cached_property
+    def decoded(self) -> DataFrame:
+        if self.decoded_override is not None:
+            return self.decoded_override
+        return archive.decode_archives(self.landed, keep=self.keep)
+
+    @cached_property
+    def audit(self) -> DataFrame:
+        return archive.audit_rows(self.decoded)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return archive.salvaged_lines(self.decoded)
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        return parse.parse_lines(self.lines)
+
+    @cached_property
+    def validated(self) -> DataFrame:
+        return parse.validate_envelope(self.parsed)
+
+    @cached_property
+    def flagged(self) -> DataFrame:
+        """Every parsed line with its validation outcome, envelope and ``fell_back`` flag."""
+        return normalize.with_fallback(self.validated, self.resolved_rules).withColumn(
+            "fell_back", F.coalesce(F.col("fell_back"), F.lit(False))
+        )
+
+    @cached_property
+    def valid(self) -> DataFrame:
+        return parse.valid_events(self.flagged).drop("fell_back")
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        return parse.rejected_lines(self.parsed, self.validated)
+
+    @cached_property
+    def normalized(self) -> DataFrame:
+        return normalize.normalize_events(self.valid, self.bot_patterns, self.rules)
+
+    @cached_property
+    def commits(self) -> DataFrame:
+        return normalize.extract_push_commits(self.valid, self.rules)
+
+    @cached_property
+    def edges(self) -> DataFrame:
+        return normalize.contribution_edges(self.valid, self.rules)
+
+    @cached_property
+    def funnel(self) -> DataFrame:
+        return normalize.extract_funnel_events(self.valid)
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        return quality.file_ledger(self.audit, self.flagged)
+
+    @cached_property
+    def metrics(self) -> DataFrame:
+        return quality.ingest_metrics(self.audit, self.parsed, self.flagged, self.commits)
+
+    def events_table(self) -> DataFrame:
+        return dedup.dedup_events(self.normalized)
+
+    def commits_table(self) -> DataFrame:
+        return dedup.dedup_commits(self.commits)
+
+    def contributions_table(self) -> DataFrame:
+        return dedup.dedup_contributions(self.edges)
+
+    def funnel_table(self) -> DataFrame:
+        return dedup.dedup_funnel(self.funnel)

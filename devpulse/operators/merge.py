@@ -29,25 +29,37 @@ def merge_events(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.select(*EVENT_COLUMNS).unionByName(absent_events(stored, new))
 
 
-def absent_commits(stored: DataFrame, new: DataFrame) -> DataFrame:
+def absent_commits(stored: DataFrame, new: DataFrame, keep_position: bool = False) -> DataFrame:
     """New commits not yet stored for the same push.
 
-    A commit with a sha is new when ``(event_id, sha)`` is not stored; a commit without a sha is
-    new only when its push has no stored commit rows at all.
+    A commit with a sha is new when ``(event_id, sha)`` is not stored. A commit without a sha
+    is keyed by its position: it is new when no stored sha-less row has the same
+    ``(event_id, commit_pos)``, and, against stored rows that carry no position (history
+    written before positions were kept), only when its push has no stored rows at all.
+    ``keep_position`` keeps ``commit_pos`` in the output.
     """
+    columns = [*COMMIT_COLUMNS, "commit_pos"] if keep_position else list(COMMIT_COLUMNS)
+    if "commit_pos" not in stored.columns:
+        stored = stored.withColumn("commit_pos", F.lit(None).cast("int"))
     with_sha = new.where(F.col("sha").isNotNull()).join(
         stored.where(F.col("sha").isNotNull()).select("event_id", "sha"),
         ["event_id", "sha"],
         "left_anti",
     )
-    without_sha = new.where(F.col("sha").isNull()).join(
-        stored.select("event_id"), "event_id", "left_anti"
+    positioned = stored.where(F.col("sha").isNull() & F.col("commit_pos").isNotNull()).select(
+        "event_id", "commit_pos"
     )
-    return with_sha.select(*COMMIT_COLUMNS).unionByName(without_sha.select(*COMMIT_COLUMNS))
+    unpositioned = stored.where(F.col("commit_pos").isNull()).select("event_id")
+    without_sha = (
+        new.where(F.col("sha").isNull())
+        .join(positioned, ["event_id", "commit_pos"], "left_anti")
+        .join(unpositioned, "event_id", "left_anti")
+    )
+    return with_sha.select(*columns).unionByName(without_sha.select(*columns))
 
 
 def merge_commits(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Every stored commit unchanged plus the absent new ones."""
+    """Every stored commit unchanged plus the absent new ones (push_commits columns)."""
     return stored.select(*COMMIT_COLUMNS).unionByName(absent_commits(stored, new))
 
 

@@ -333,12 +333,12 @@ def push_contributions(valid: DataFrame) -> DataFrame:
     return contribution_edges(valid, types=("commit_author",))
 
 
-def extract_funnel_events(valid: DataFrame) -> DataFrame:
+def extract_funnel_events(valid: DataFrame, rules: Iterable[EventRule] | None = None) -> DataFrame:
     """Star, fork and pull request events under their actor, every copy included.
 
     ``pr_action`` is the pull request action for non-fallen PR events, else NULL.
     """
-    rules = resolve_rules()
+    rules = resolve_rules(rules)
     funnel = with_fallback(valid.where(F.col("event_type").isin(*FUNNEL_EVENT_TYPES)), rules)
     return funnel.select(
         "path", "modification_time", "file_hour", "line_no", "actor_login", "repo_id",

@@ -25,6 +25,8 @@ from devpulse.functions.json import (
 REJECT_INVALID_UTF8 = "invalid_utf8"
 REJECT_INVALID_JSON = "invalid_json"
 REJECT_VALIDATION = "validation"
+STAGE_PARSE = "parse"
+STAGE_VALIDATION = "validation"
 
 
 def _parsed_value(text: Column) -> tuple[Column, Column]:
@@ -60,7 +62,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "*",
         reason.alias("reject_reason"),
         F.when(ok, kind_of_text(text)).alias("json_kind"),
-        value.alias("value"),
+        F.when(ok, value).alias("value"),
     )
 
 
@@ -91,29 +93,30 @@ _ENVELOPE_PATHS = {
 def validate_envelope(parsed: DataFrame) -> DataFrame:
     """Check the fixed envelope of each parsed line and flatten valid events.
 
-    Input rows are those of :func:`parse_lines` that parsed. A line is a valid event when it is
-    an object whose ``id`` and ``type`` are strings, whose ``created_at`` is an ISO-8601 date or
-    date-time or epoch seconds (milliseconds above 2e10), whose ``repo`` is an object with a
-    string ``name`` and an integer-like ``id``, whose optional ``actor`` is an object with an
-    optional string ``login`` and optional integer-like ``id``, and whose optional ``payload``
-    is an object. Missing actor or login gives login ``''``; a missing payload gives ``{}``.
-
-    Adds ``reject_reason`` (NULL or ``validation``) and the envelope columns ``event_id,
-    event_type, created_at, actor_login, actor_id, repo_id, repo_name`` plus ``payload`` and
-    ``payload_json`` (the payload as canonical JSON text). The envelope columns are meaningful
-    only where ``reject_reason`` is NULL; readers filter on it (see :func:`envelope_report`).
+    A parsed line is a valid event when it is an object whose ``id`` and ``type`` are strings,
+    whose ``created_at`` is an ISO-8601 date or date-time or epoch seconds (milliseconds above
+    2e10), whose ``repo`` is an object with a string ``name`` and an integer-like ``id``, whose
+    optional ``actor`` is an object with an optional string ``login`` and optional integer-like
+    ``id``, and whose optional ``payload`` is an object. Missing actor or login gives login
+    ``''``; a missing payload gives ``{}``.
+
+    Every input row is kept, parse rejects included, so one pass serves events, quarantine and
+    counts. ``reject_stage`` is ``parse``, ``validation`` or NULL for a valid event and
+    ``reject_reason`` the matching reason. The envelope columns ``event_id, event_type,
+    created_at, actor_login, actor_id, repo_id, repo_name`` plus ``payload`` (variant) and
+    ``payload_json`` (canonical JSON text) are meaningful only for valid events.
     """
     v = F.col("value")
-    ok_lines = parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    kinds = with_kinds(ok_lines, {name: vget(v, path) for name, path in _ENVELOPE_PATHS.items()})
+    kinds = with_kinds(parsed, {name: vget(v, path) for name, path in _ENVELOPE_PATHS.items()})
     payload = vget(v, "$.payload")
-    staged = kinds.withColumn("_payload_json", F.to_json(payload))
     k = F.col
-    actor_id = lax_integer(vget(v, "$.actor.id"), k("_k_actor_id"))
-    repo_id = lax_integer(vget(v, "$.repo.id"), k("_k_repo_id"))
-    created = event_time(vget(v, "$.created_at"), k("_k_created"))
-    staged = staged.withColumns(
-        {"_actor_id": actor_id, "_repo_id": repo_id, "_created": created}
+    staged = kinds.withColumns(
+        {
+            "_payload_json": F.to_json(payload),
+            "_actor_id": lax_integer(vget(v, "$.actor.id"), k("_k_actor_id")),
+            "_repo_id": lax_integer(vget(v, "$.repo.id"), k("_k_repo_id")),
+            "_created": event_time(vget(v, "$.created_at"), k("_k_created")),
+        }
     )
     payload_text = F.col("_payload_json")
     actor_ok = k("_k_actor").isNull() | (
@@ -137,21 +140,29 @@ def validate_envelope(parsed: DataFrame) -> DataFrame:
         & actor_ok
         & (payload_text.isNull() | payload_text.startswith("{"))
     )
-    checked = staged.withColumn("_valid", F.coalesce(valid, F.lit(False)))
-    helper = [c for c in checked.columns if c.startswith("_")]
+    parse_reason = F.col("reject_reason")
+    stage = (
+        F.when(parse_reason.isNotNull(), F.lit(STAGE_PARSE))
+        .when(~F.coalesce(valid, F.lit(False)), F.lit(STAGE_VALIDATION))
+    )
+    checked = staged.withColumn("reject_stage", stage)
+    ok = F.col("reject_stage").isNull()
+    keep = [c for c in parsed.columns if c not in ("reject_reason", "value")]
     return checked.select(
-        *[c for c in ok_lines.columns],
-        F.when(~F.col("_valid"), F.lit(REJECT_VALIDATION)).alias("reject_reason"),
-        vget(v, "$.id", "string").alias("event_id"),
-        vget(v, "$.type", "string").alias("event_type"),
-        F.col("_created").alias("created_at"),
-        F.coalesce(as_string(vget(v, "$.actor.login"), k("_k_login")), F.lit("")).alias("actor_login"),
-        F.col("_actor_id").alias("actor_id"),
-        F.col("_repo_id").alias("repo_id"),
-        vget(v, "$.repo.name", "string").alias("repo_name"),
-        F.coalesce(payload, F.parse_json(F.lit("{}"))).alias("payload"),
-        F.coalesce(payload_text, F.lit("{}")).alias("payload_json"),
-    ).drop(*[c for c in helper if c in ok_lines.columns])
+        *keep,
+        "reject_stage",
+        F.coalesce(parse_reason, F.when(~ok, F.lit(REJECT_VALIDATION))).alias("reject_reason"),
+        F.when(ok, vget(v, "$.id", "string")).alias("event_id"),
+        F.when(ok, vget(v, "$.type", "string")).alias("event_type"),
+        F.when(ok, F.col("_created")).alias("created_at"),
+        F.when(ok, F.coalesce(as_string(vget(v, "$.actor.login"), k("_k_login")), F.lit("")))
+        .alias("actor_login"),
+        F.when(ok, F.col("_actor_id")).alias("actor_id"),
+        F.when(ok, F.col("_repo_id")).alias("repo_id"),
+        F.when(ok, vget(v, "$.repo.name", "string")).alias("repo_name"),
+        F.when(ok, F.coalesce(payload, F.parse_json(F.lit("{}")))).alias("payload"),
+        F.when(ok, F.coalesce(payload_text, F.lit("{}"))).alias("payload_json"),
+    )
 
 
 ENVELOPE_COLUMNS = (
@@ -160,32 +171,29 @@ ENVELOPE_COLUMNS = (
 
 
 def envelope_report(validated: DataFrame) -> DataFrame:
-    """Public view of :func:`validate_envelope`: envelope columns only on valid rows."""
-    ok = F.col("reject_reason").isNull()
-    return validated.select(
-        "path", "line_no", "reject_reason",
-        *[F.when(ok, F.col(c)).alias(c) for c in ENVELOPE_COLUMNS],
+    """Validation outcome of every line that parsed: ``path, line_no, reject_reason`` plus the
+    envelope columns of valid events (NULL on rejected rows)."""
+    return validated.where(F.coalesce(F.col("reject_stage"), F.lit("")) != STAGE_PARSE).select(
+        "path", "line_no", "reject_reason", *ENVELOPE_COLUMNS
     )
 
 
 def valid_events(validated: DataFrame) -> DataFrame:
     """Accepted rows of :func:`validate_envelope`, every copy kept, without parse columns."""
-    return validated.where(F.col("reject_reason").isNull()).drop(
-        "reject_reason", "json_kind", "value", "line"
+    return validated.where(F.col("reject_stage").isNull()).drop(
+        "reject_stage", "reject_reason", "json_kind", "line"
     )
 
 
-def rejected_lines(parsed: DataFrame, validated: DataFrame) -> DataFrame:
+def rejected_lines(validated: DataFrame) -> DataFrame:
     """Quarantine rows: every line that failed parsing or envelope validation.
 
     Columns ``path, line_no, stage, reason, line`` (the trimmed original bytes).
     """
-    at_parse = parsed.where(F.col("reject_reason").isNotNull()).select(
-        "path", "line_no", F.lit("parse").alias("stage"), F.col("reject_reason").alias("reason"),
+    return validated.where(F.col("reject_stage").isNotNull()).select(
+        "path",
+        "line_no",
+        F.col("reject_stage").alias("stage"),
+        F.col("reject_reason").alias("reason"),
         "line",
     )
-    at_validation = validated.where(F.col("reject_reason").isNotNull()).select(
-        "path", "line_no", F.lit("validation").alias("stage"),
-        F.col("reject_reason").alias("reason"), "line",
-    )
-    return at_parse.unionByName(at_validation)

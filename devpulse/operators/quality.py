@@ -13,12 +13,11 @@ from devpulse.sources.archive import (
     file_name_for_hour,
     hour_calendar,
 )
+from devpulse.sources.windows import WINDOW_END, WINDOW_START
 
 # Ledger status of a file from its archive status.
 LEDGER_STATUS = {STATUS_COMPLETE: "done", STATUS_TRUNCATED: "partial", STATUS_CORRUPT: "failed"}
 
-WINDOW_START = "2024-01-15 00:00:00"
-WINDOW_END = "2024-01-21 00:00:00"
 
 
 def _ledger_status(status):
@@ -31,7 +30,7 @@ def _ledger_status(status):
 def valid_counts(validated: DataFrame) -> DataFrame:
     """Accepted lines per file: ``path, valid_events``."""
     return validated.groupBy("path").agg(
-        F.count_if(F.col("reject_reason").isNull()).alias("valid_events")
+        F.count_if(F.col("reject_stage").isNull()).alias("valid_events")
     )
 
 
@@ -61,29 +60,25 @@ METRIC_COLUMNS = (
 )
 
 
-def ingest_metrics(
-    audit: DataFrame, parsed: DataFrame, flagged: DataFrame, commits: DataFrame
-) -> DataFrame:
-    """Data-quality and volume counts per archive file plus one total row (``path`` NULL).
+def per_file_metrics(audit: DataFrame, flagged: DataFrame, commits: DataFrame) -> DataFrame:
+    """Data-quality and volume counts per archive file (no total row).
 
-    ``parsed`` holds every salvaged line with its parse outcome, ``flagged`` every parsed line
-    with its validation outcome and ``fell_back`` flag, ``commits`` the extracted commit rows.
-    Counts are of attempted rows, duplicates included.
+    ``flagged`` holds every salvaged line with ``reject_stage`` and ``fell_back`` (see
+    :func:`devpulse.operators.parse.validate_envelope`); ``commits`` the extracted commit rows.
+    Counts are of attempted rows, duplicates included; blank lines are not lines.
     """
-    parse_stats = parsed.groupBy("path").agg(
-        F.count_if(F.col("reject_reason").isNotNull()).alias("json_parse_errors")
-    )
-    ok = F.col("reject_reason").isNull()
+    stage = F.col("reject_stage")
+    ok = stage.isNull()
     line_stats = flagged.groupBy("path").agg(
-        F.count_if(~ok).alias("validation_errors"),
+        F.count_if(stage == "parse").alias("json_parse_errors"),
+        F.count_if(stage == "validation").alias("validation_errors"),
         F.count_if(ok).alias("valid_events"),
         F.count_if(ok & ~F.col("event_type").isin(*KNOWN_EVENT_TYPES)).alias("unknown_event_types"),
         F.count_if(ok & F.col("fell_back")).alias("normalization_errors"),
     )
     commit_stats = commits.groupBy("path").agg(F.count(F.lit(1)).alias("commit_rows"))
-    per_file = (
+    return (
         audit.select("path", "status")
-        .join(parse_stats, "path", "left")
         .join(line_stats, "path", "left")
         .join(commit_stats, "path", "left")
         .select(
@@ -93,7 +88,19 @@ def ingest_metrics(
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in METRIC_COLUMNS[1:]],
         )
     )
-    return per_file.rollup("path").agg(*[F.sum(c).cast("bigint").alias(c) for c in METRIC_COLUMNS])
+
+
+def with_total(per_file: DataFrame) -> DataFrame:
+    """Per-file metric rows plus one total row with ``path`` NULL that sums all files."""
+    total = per_file.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in METRIC_COLUMNS]
+    ).select(F.lit(None).cast("string").alias("path"), *METRIC_COLUMNS)
+    return per_file.select("path", *METRIC_COLUMNS).unionByName(total)
+
+
+def ingest_metrics(audit: DataFrame, flagged: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per-file data-quality and volume counts plus one total row (``path`` NULL)."""
+    return with_total(per_file_metrics(audit, flagged, commits))
 
 
 def done_hours(ledger: DataFrame) -> DataFrame:
@@ -158,6 +165,31 @@ def high_water_mark(
     )
 
 
+def ingest_status(
+    mark: DataFrame, ledger: DataFrame, audit: DataFrame, metrics: DataFrame
+) -> DataFrame:
+    """One status row: progress mark, files ingested, the last file's events and data quality.
+
+    ``mark`` is a :func:`high_water_mark` row, ``ledger`` the ledger rows of landed files,
+    ``audit`` their statuses with landing times, ``metrics`` :func:`ingest_metrics` rows. The
+    parts are one-row aggregates stacked and folded with ``max``, so no join is needed.
+    """
+    done = ledger.where(F.col("status") == "done").join(
+        audit.select(F.col("path").alias("filename"), "modification_time"), "filename"
+    )
+    files = done.agg(
+        F.count(F.lit(1)).cast("bigint").alias("files_ingested"),
+        F.max_by("event_count", F.struct("modification_time", "filename")).cast("int")
+        .alias("last_file_event_count"),
+    )
+    totals = metrics.where(F.col("path").isNull()).select(*METRIC_COLUMNS)
+    stacked = mark.unionByName(files, allowMissingColumns=True).unionByName(
+        totals, allowMissingColumns=True
+    )
+    columns = ["mark", "next_file_name", "files_ingested", "last_file_event_count", *METRIC_COLUMNS]
+    return stacked.agg(*[F.max(c).alias(c) for c in columns])
+
+
 def constraint_violations(
     events: DataFrame,
     commits: DataFrame,

@@ -31,7 +31,11 @@ from devpulse.functions.json import (
 )
 from devpulse.schemas import EVENT_COLUMNS, FUNNEL_EVENT_TYPES, KNOWN_EVENT_TYPES
 
-PAYLOAD = F.col("payload")
+
+def payload_col() -> Column:
+    """The parsed payload column of checked lines."""
+    return F.col("payload")
+
 
 # Typed event columns and their Spark types; NULL unless a rule for the event's type sets them.
 TYPED_COLUMNS = {
@@ -74,25 +78,25 @@ class EventRule:
 
 def _pull_request_rule() -> EventRule:
     prepare = {
-        "_pr_k_pr": kind(vget(PAYLOAD, "$.pull_request")),
-        "_pr_k_base": kind(vget(PAYLOAD, "$.pull_request.base")),
-        "_pr_k_repo": kind(vget(PAYLOAD, "$.pull_request.base.repo")),
+        "_pr_k_pr": kind(vget(payload_col(), "$.pull_request")),
+        "_pr_k_base": kind(vget(payload_col(), "$.pull_request.base")),
+        "_pr_k_repo": kind(vget(payload_col(), "$.pull_request.base.repo")),
     }
     fallback = (
-        misshapen(vget(PAYLOAD, "$.pull_request"), F.col("_pr_k_pr"))
-        | misshapen(vget(PAYLOAD, "$.pull_request.base"), F.col("_pr_k_base"))
-        | misshapen(vget(PAYLOAD, "$.pull_request.base.repo"), F.col("_pr_k_repo"))
+        misshapen(vget(payload_col(), "$.pull_request"), F.col("_pr_k_pr"))
+        | misshapen(vget(payload_col(), "$.pull_request.base"), F.col("_pr_k_base"))
+        | misshapen(vget(payload_col(), "$.pull_request.base.repo"), F.col("_pr_k_repo"))
     )
-    action = as_string(vget(PAYLOAD, "$.action"))
-    author = as_string(vget(PAYLOAD, "$.pull_request.user.login"))
+    action = as_string(vget(payload_col(), "$.action"))
+    author = as_string(vget(payload_col(), "$.pull_request.user.login"))
     author = F.when(author != "", author)
-    language = as_string(vget(PAYLOAD, "$.pull_request.base.repo.language"))
-    base_id = integral(vget(PAYLOAD, "$.pull_request.base.repo.id"))
+    language = as_string(vget(payload_col(), "$.pull_request.base.repo.language"))
+    base_id = integral(vget(payload_col(), "$.pull_request.base.repo.id"))
     columns = {
-        "pr_number": integral(vget(PAYLOAD, "$.pull_request.number")).try_cast("int"),
+        "pr_number": integral(vget(payload_col(), "$.pull_request.number")).try_cast("int"),
         "pr_author_login": author,
         "pr_action": action,
-        "pr_merged": F.when(action == "closed", truthy(vget(PAYLOAD, "$.pull_request.merged"))),
+        "pr_merged": F.when(action == "closed", truthy(vget(payload_col(), "$.pull_request.merged"))),
         "pr_language": F.when(language != "", language),
         "pr_base_repo_id": F.when(base_id != 0, base_id),
     }
@@ -106,8 +110,8 @@ def _pull_request_rule() -> EventRule:
 
 
 def _push_rule() -> EventRule:
-    commits = vget(PAYLOAD, "$.commits")
-    entries = vget(PAYLOAD, "$.commits", "array<variant>")
+    commits = vget(payload_col(), "$.commits")
+    entries = vget(payload_col(), "$.commits", "array<variant>")
     commits_kind = F.col("_push_k_commits")
     scalar_commits = commits_kind.isin("BOOLEAN") & F.coalesce(truthy(commits, commits_kind), F.lit(False))
     numeric_commits = (
@@ -132,7 +136,7 @@ def _push_rule() -> EventRule:
 def _fork_rule() -> EventRule:
     return EventRule(
         "ForkEvent",
-        columns={"fork_forkee_repo_id": integral(vget(PAYLOAD, "$.forkee.id"))},
+        columns={"fork_forkee_repo_id": integral(vget(payload_col(), "$.forkee.id"))},
     )
 
 
@@ -266,9 +270,9 @@ def extract_push_commits(valid: DataFrame, rules: Iterable[EventRule] | None = N
     exploded = pushes.select(
         "path", "modification_time", "file_hour", "line_no", "event_id", "repo_id", "repo_name",
         F.col("actor_login").alias("pusher_login"),
-        truthy(vget(PAYLOAD, "$.forced")).alias("forced"),
+        truthy(vget(payload_col(), "$.forced")).alias("forced"),
         F.col("created_at").alias("pushed_at"),
-        F.posexplode(vget(PAYLOAD, "$.commits", "array<variant>")).alias("commit_pos", "entry"),
+        F.posexplode(vget(payload_col(), "$.commits", "array<variant>")).alias("commit_pos", "entry"),
     )
     entry = F.col("entry")
     return exploded.where(kind(entry) == OBJECT).select(

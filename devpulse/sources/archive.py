@@ -271,7 +271,24 @@ def decode_archives(
     map with no shuffle.
     """
     objects = archive_objects(landed).select("path", "modification_time", "file_hour", "content")
-    return objects.mapInArrow(_decoder(tuple(keep)), _DECODED_SCHEMA)
+    return spread_objects(objects).mapInArrow(_decoder(tuple(keep)), _DECODED_SCHEMA)
+
+
+def spread_objects(objects: DataFrame) -> DataFrame:
+    """Spread archive objects over at least as many partitions as the cluster has cores.
+
+    A table of landed objects can pack many files into one input split, and inflating and
+    checking them in one task would serialise the whole ingest. When the scan has fewer splits
+    than cores, the compressed objects (a bounded amount: fewer splits than cores) are
+    hash-partitioned by path so each file is inflated in its own task. A scan that is already
+    wide, as at scale, is left alone and never pays this shuffle.
+    """
+    if objects.isStreaming:
+        return objects
+    cores = objects.sparkSession.sparkContext.defaultParallelism
+    if objects.rdd.getNumPartitions() >= cores:
+        return objects
+    return objects.repartition(cores, "path")
 
 
 def salvaged_lines(decoded: DataFrame) -> DataFrame:

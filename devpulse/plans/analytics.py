@@ -154,14 +154,42 @@ def _actor_repo_rows(edges: DataFrame) -> DataFrame:
     return edges.groupBy("actor_login", "repo_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def collaborator_pair_stats(edges: DataFrame, min_repos: int = 3) -> DataFrame:
+# Repos with more members than this are "hot": pairs are never enumerated inside them unless
+# both actors could still reach the shared-repo threshold on hot repos alone.
+HOT_REPO_MEMBERS = 2000
+
+
+def _pair_join(rows: DataFrame) -> DataFrame:
+    """Pairs ``actor_a < actor_b`` on the same repo with their shared count and product sum."""
+    a = rows.select(F.col("actor_login").alias("actor_a"), "repo_id", F.col("n").alias("na"))
+    b = rows.select(F.col("actor_login").alias("actor_b"), "repo_id", F.col("n").alias("nb"))
+    return (
+        a.join(b, "repo_id")
+        .where(F.col("actor_a") < F.col("actor_b"))
+        .groupBy("actor_a", "actor_b")
+        .agg(
+            F.count(F.lit(1)).alias("shared_repos"),
+            F.sum(F.col("na") * F.col("nb")).alias("combined_contributions"),
+        )
+    )
+
+
+def collaborator_pair_stats(
+    edges: DataFrame, min_repos: int = 3, hot_repo_members: int = HOT_REPO_MEMBERS
+) -> DataFrame:
     """Every unordered pair (``actor_a < actor_b``) sharing at least ``min_repos`` repos.
 
     ``combined_contributions`` counts joined edge rows: each shared repo adds the product of the
-    two actors' edge counts there. Exact reductions before the pair join: collapse edges to one
-    row per actor and repo, drop actors on fewer than ``min_repos`` repos (they cannot reach the
-    threshold) and repos left with one actor (they form no pair). Remaining skew on a hot repo
-    is split by adaptive skew-join handling; no repo is capped.
+    two actors' edge counts there. The result is exact and the work follows the output, not the
+    square of the biggest repo:
+
+    * edges collapse to one row per actor and repo; actors on fewer than ``min_repos`` repos and
+      repos left with one actor are dropped (they cannot form a qualifying pair);
+    * pairs are enumerated inside ordinary repos only (at most ``hot_repo_members`` members);
+    * each such candidate pair adds its shared hot repos by intersecting the two actors' small
+      maps of hot repo -> edge count;
+    * a pair sharing no ordinary repo qualifies only through ``min_repos`` hot repos, so hot repos
+      are enumerated only among actors on at least that many hot repos.
     """
     rows = _actor_repo_rows(edges)
     if min_repos > 1:
@@ -169,20 +197,53 @@ def collaborator_pair_stats(edges: DataFrame, min_repos: int = 3) -> DataFrame:
             F.col("_repos") >= min_repos
         )
         rows = rows.join(active.select("actor_login"), "actor_login", "left_semi")
-    shared = rows.groupBy("repo_id").agg(F.count(F.lit(1)).alias("_members")).where(
+    sizes = rows.groupBy("repo_id").agg(F.count(F.lit(1)).alias("_members")).where(
         F.col("_members") >= 2
     )
-    rows = rows.join(shared.select("repo_id"), "repo_id", "left_semi")
-    a = rows.select(F.col("actor_login").alias("actor_a"), "repo_id", F.col("n").alias("na"))
-    b = rows.select(F.col("actor_login").alias("actor_b"), "repo_id", F.col("n").alias("nb"))
-    pairs = a.join(b, "repo_id").where(F.col("actor_a") < F.col("actor_b"))
-    return (
-        pairs.groupBy("actor_a", "actor_b")
-        .agg(
-            F.count(F.lit(1)).alias("shared_repos"),
-            F.sum(F.col("na") * F.col("nb")).alias("combined_contributions"),
+    rows = rows.join(sizes, "repo_id")
+    is_hot = F.col("_members") > F.lit(hot_repo_members)
+    ordinary = rows.where(~is_hot).drop("_members")
+    hot = rows.where(is_hot).drop("_members")
+
+    hot_maps = hot.groupBy("actor_login").agg(
+        F.map_from_entries(F.collect_list(F.struct("repo_id", "n"))).alias("hot")
+    )
+    empty = F.create_map().cast("map<bigint,bigint>")
+    ma = F.coalesce(F.col("hot_a"), empty)
+    mb = F.coalesce(F.col("hot_b"), empty)
+    both = F.array_intersect(F.map_keys(ma), F.map_keys(mb))
+    hot_product = F.aggregate(
+        both, F.lit(0).cast("bigint"), lambda acc, k: acc + F.element_at(ma, k) * F.element_at(mb, k)
+    )
+    candidates = (
+        _pair_join(ordinary)
+        .join(hot_maps.select(F.col("actor_login").alias("actor_a"), F.col("hot").alias("hot_a")),
+              "actor_a", "left")
+        .join(hot_maps.select(F.col("actor_login").alias("actor_b"), F.col("hot").alias("hot_b")),
+              "actor_b", "left")
+        .select(
+            "actor_a",
+            "actor_b",
+            (F.col("shared_repos") + F.size(both)).alias("shared_repos"),
+            (F.col("combined_contributions") + hot_product).alias("combined_contributions"),
         )
+    )
+
+    hot_active = hot.groupBy("actor_login").agg(F.count(F.lit(1)).alias("_hot")).where(
+        F.col("_hot") >= max(min_repos, 1)
+    )
+    hot_only = _pair_join(hot.join(hot_active.select("actor_login"), "actor_login", "left_semi")).join(
+        candidates.select("actor_a", "actor_b"), ["actor_a", "actor_b"], "left_anti"
+    )
+    return (
+        candidates.unionByName(hot_only)
         .where(F.col("shared_repos") >= min_repos)
+        .select(
+            "actor_a",
+            "actor_b",
+            F.col("shared_repos").cast("bigint").alias("shared_repos"),
+            F.col("combined_contributions").cast("bigint").alias("combined_contributions"),
+        )
     )
 
 

@@ -31,10 +31,26 @@ from devpulse.sources.lake import Lake
 from devpulse.sources.windows import WINDOW_END, WINDOW_START
 
 
+# The ledger holds one short row per ingested file. Up to this many listed paths (about 100
+# bytes each) are broadcast to the landed scan; beyond it the anti-join is a sort-merge join.
+BROADCAST_LEDGER_ROWS = 2_000_000
+
+
 def pending_objects(lake: Lake, landed: DataFrame, start: str | None, end: str | None) -> DataFrame:
-    """Archive objects of the window that the lake's ledger does not list yet (one per path)."""
+    """Archive objects of the window that the lake's ledger does not list yet.
+
+    Paths are unique in a landing folder (each re-fetch lands under a new path), so objects are
+    not deduplicated here: that would shuffle every compressed file. The listed paths are
+    counted first and broadcast only below :data:`BROADCAST_LEDGER_ROWS`, so the file contents
+    stay where the scan read them.
+    """
     listed = lake.table(lk.LEDGER).select(F.col("filename").alias("path")).distinct()
-    objects = in_window(landed, start, end).dropDuplicates(["path"])
+    objects = in_window(landed, start, end)
+    count = listed.count()
+    if count == 0:
+        return objects
+    if count <= BROADCAST_LEDGER_ROWS:
+        listed = F.broadcast(listed)
     return objects.join(listed, "path", "left_anti")
 
 

@@ -99,35 +99,45 @@ class ArchiveStages:
     def lines(self) -> DataFrame:
         return archive.salvaged_lines(self.decoded)
 
+    @cached_property
+    def staged(self) -> DataFrame | None:
+        """The staged checked lines with the payload text derived again from the stored variant
+        (staging keeps the payload once; readers that never use the text never compute it)."""
+        if self.staged_flagged is None:
+            return None
+        ok = F.col("reject_stage").isNull()
+        return self.staged_flagged.withColumn("payload_json", F.when(ok, F.to_json("payload")))
+
     @cached_property
     def parsed(self) -> DataFrame:
         """Every salvaged line with its parse outcome (``reject_reason``, ``json_kind``)."""
-        if self.staged_flagged is not None:
+        if self.staged is not None:
             stage = F.col("reject_stage")
-            return self.staged_flagged.withColumn(
+            return self.staged.withColumn(
                 "reject_reason", F.when(stage == parse.STAGE_PARSE, F.col("reject_reason"))
             )
         return parse.parse_lines(self.lines)
 
     @cached_property
     def validated(self) -> DataFrame:
-        if self.staged_flagged is not None:
-            return self.staged_flagged
+        if self.staged is not None:
+            return self.staged
         return parse.validate_envelope(self.parsed)
 
     @cached_property
     def flagged(self) -> DataFrame:
         """Every salvaged line with its reject stage, envelope and ``fell_back`` flag."""
-        if self.staged_flagged is not None:
-            return self.staged_flagged
+        if self.staged is not None:
+            return self.staged
         return normalize.with_fallback(self.validated, self.resolved_rules).withColumn(
             "fell_back", F.coalesce(F.col("fell_back"), F.lit(False))
         )
 
     def staging_frame(self) -> DataFrame:
-        """The columns of :attr:`flagged` worth staging: helper columns dropped, and the raw
-        line kept only for rejected rows (valid rows carry their parsed payload instead)."""
-        cols = [c for c in self.flagged.columns if not c.startswith("_")]
+        """The columns of :attr:`flagged` worth staging: helper columns and the payload text
+        dropped (it is derived again from the variant), and the raw line kept only for
+        rejected rows (valid rows carry their parsed payload instead)."""
+        cols = [c for c in self.flagged.columns if not c.startswith("_") and c != "payload_json"]
         return self.flagged.select(
             *[
                 F.when(F.col("reject_stage").isNotNull(), F.col("line")).alias("line")

@@ -7,6 +7,7 @@ full; every stage's output is compared row for row with the brute-force version.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -158,3 +159,9 @@ def test_ledger_counts_valid_events(spark, case):
     for ev in want["valid"]:
         counts[ev["path"]] = counts.get(ev["path"], 0) + 1
     assert got == sorted((p, counts.get(p, 0), status[s]) for p, _, s, *_ in want["audit"])
+
+
+def test_raw_payload_round_trips(spark, case):
+    root, want = case
+    got = {r["event_id"]: json.loads(r["raw_payload"]) for r in jobs.dedup_events(spark, root).collect()}
+    assert got == {eid: ev["payload"] for eid, (ev, _) in want["events"].items()}

@@ -19,9 +19,30 @@ from devpulse.schemas import (
 )
 
 
-def absent_events(stored: DataFrame, new: DataFrame) -> DataFrame:
+# A batch with at most this many rows has its keys broadcast to the stored table, which is then
+# only scanned (key columns) and never shuffled; larger batches use a sort-merge anti-join.
+BROADCAST_BATCH_ROWS = 1_000_000
+
+
+def without_stored(
+    new: DataFrame, stored_keys: DataFrame, key: list[str], new_rows: int | None = None
+) -> DataFrame:
+    """Rows of ``new`` whose ``key`` is not among ``stored_keys`` (NULL keys never match).
+
+    With ``new_rows`` known and at most :data:`BROADCAST_BATCH_ROWS`, the batch's keys are
+    broadcast to find the few stored matches, and only those matches meet the batch; the stored
+    table is read once and not shuffled, however large it has grown.
+    """
+    if new_rows is not None and new_rows <= BROADCAST_BATCH_ROWS:
+        batch_keys = F.broadcast(new.select(*key).distinct())
+        hits = stored_keys.join(batch_keys, key, "left_semi").distinct()
+        return new.join(F.broadcast(hits), key, "left_anti")
+    return new.join(stored_keys, key, "left_anti")
+
+
+def absent_events(stored: DataFrame, new: DataFrame, new_rows: int | None = None) -> DataFrame:
     """New event rows whose ``event_id`` is not stored."""
-    return new.select(*EVENT_COLUMNS).join(stored.select("event_id"), "event_id", "left_anti")
+    return without_stored(new.select(*EVENT_COLUMNS), stored.select("event_id"), ["event_id"], new_rows)
 
 
 def merge_events(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -29,7 +50,9 @@ def merge_events(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.select(*EVENT_COLUMNS).unionByName(absent_events(stored, new))
 
 
-def absent_commits(stored: DataFrame, new: DataFrame, keep_position: bool = False) -> DataFrame:
+def absent_commits(
+    stored: DataFrame, new: DataFrame, keep_position: bool = False, new_rows: int | None = None
+) -> DataFrame:
     """New commits not yet stored for the same push.
 
     A commit with a sha is new when ``(event_id, sha)`` is not stored. A commit without a sha
@@ -41,19 +64,21 @@ def absent_commits(stored: DataFrame, new: DataFrame, keep_position: bool = Fals
     columns = [*COMMIT_COLUMNS, "commit_pos"] if keep_position else list(COMMIT_COLUMNS)
     if "commit_pos" not in stored.columns:
         stored = stored.withColumn("commit_pos", F.lit(None).cast("int"))
-    with_sha = new.where(F.col("sha").isNotNull()).join(
+    with_sha = without_stored(
+        new.where(F.col("sha").isNotNull()),
         stored.where(F.col("sha").isNotNull()).select("event_id", "sha"),
         ["event_id", "sha"],
-        "left_anti",
+        new_rows,
     )
     positioned = stored.where(F.col("sha").isNull() & F.col("commit_pos").isNotNull()).select(
         "event_id", "commit_pos"
     )
     unpositioned = stored.where(F.col("commit_pos").isNull()).select("event_id")
-    without_sha = (
-        new.where(F.col("sha").isNull())
-        .join(positioned, ["event_id", "commit_pos"], "left_anti")
-        .join(unpositioned, "event_id", "left_anti")
+    without_sha = without_stored(
+        without_stored(new.where(F.col("sha").isNull()), positioned, ["event_id", "commit_pos"], new_rows),
+        unpositioned,
+        ["event_id"],
+        new_rows,
     )
     return with_sha.select(*columns).unionByName(without_sha.select(*columns))
 
@@ -63,9 +88,9 @@ def merge_commits(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.select(*COMMIT_COLUMNS).unionByName(absent_commits(stored, new))
 
 
-def absent_contributions(stored: DataFrame, new: DataFrame) -> DataFrame:
+def absent_contributions(stored: DataFrame, new: DataFrame, new_rows: int | None = None) -> DataFrame:
     key = list(CONTRIBUTION_KEY)
-    return new.select(*CONTRIBUTION_COLUMNS).join(stored.select(*key), key, "left_anti")
+    return without_stored(new.select(*CONTRIBUTION_COLUMNS), stored.select(*key), key, new_rows)
 
 
 def merge_contributions(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -73,9 +98,9 @@ def merge_contributions(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.select(*CONTRIBUTION_COLUMNS).unionByName(absent_contributions(stored, new))
 
 
-def absent_funnel(stored: DataFrame, new: DataFrame) -> DataFrame:
+def absent_funnel(stored: DataFrame, new: DataFrame, new_rows: int | None = None) -> DataFrame:
     key = list(FUNNEL_KEY)
-    return new.select(*FUNNEL_COLUMNS).join(stored.select(*key), key, "left_anti")
+    return without_stored(new.select(*FUNNEL_COLUMNS), stored.select(*key), key, new_rows)
 
 
 def merge_funnel(stored: DataFrame, new: DataFrame) -> DataFrame:

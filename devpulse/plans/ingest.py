@@ -8,9 +8,10 @@ Structured Streaming trigger:
    the same files after a stop gets the same key and overwrites its own partial output.
 3. Inflate and check every line once, writing the checked lines and file statuses to a
    staging table; every output below is a projection of that table.
-4. Deduplicate within the batch by first arrival, then keep only keys not yet stored
-   (insert-if-absent against history plus committed batches), and write the four tables,
-   the quarantine, the per-file metrics and the backfill report.
+4. Deduplicate within the batch by first arrival and stage the result, then keep only keys
+   not yet stored (insert-if-absent against history plus committed batches; a bounded
+   batch's keys are broadcast, so stored tables are scanned, never shuffled), and write the
+   four tables, the quarantine, the per-file metrics and the backfill report.
 5. Write the ledger rows last. They are the commit: readers only see batches listed there, and
    a file the ledger lists is never ingested again.
 """
@@ -23,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.operators import dedup, merge
+from devpulse.operators import merge
 from devpulse.operators.normalize import EventRule
 from devpulse.plans.stages import ArchiveStages, in_window
 from devpulse.sources import lake as lk
@@ -68,13 +69,17 @@ def batch_key(objects: DataFrame) -> str | None:
     return f"{row['n']:07d}-{row['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
-def file_report(stages: ArchiveStages, stored_events: DataFrame) -> DataFrame:
+def file_report(
+    stages: ArchiveStages, winners: DataFrame, stored_events: DataFrame, batch_rows: int | None = None
+) -> DataFrame:
     """Per file of the batch: status, accepted lines and events new to the lake.
 
-    An event is new for the file where it first arrives, unless its id is already stored.
+    ``winners`` are the batch's deduplicated events with the ``path`` they first arrived in. An
+    event is new for that file unless its id is already stored.
     """
-    winners = dedup.dedup_events(stages.normalized).select("event_id", "path")
-    fresh = winners.join(stored_events.select("event_id"), "event_id", "left_anti")
+    fresh = merge.without_stored(
+        winners.select("event_id", "path"), stored_events.select("event_id"), ["event_id"], batch_rows
+    )
     new_counts = fresh.groupBy("path").agg(F.count(F.lit(1)).alias("new_events"))
     valid_counts = stages.flagged.groupBy("path").agg(
         F.count_if(F.col("reject_stage").isNull()).alias("valid_events")
@@ -128,15 +133,35 @@ def ingest_files(
         spark.read.parquet(lines_path), spark.read.parquet(audit_path), bot_patterns, rules
     )
 
+    # Deduplicate within the batch once and stage the result: its row count (read from Parquet
+    # metadata) bounds the batch keys, which decides how they meet the stored tables.
+    deduped = {
+        lk.EVENTS: stages.events_table(),
+        lk.COMMITS: stages.commits_table(),
+        lk.CONTRIBUTIONS: stages.contributions_table(),
+        lk.FUNNEL: stages.funnel_table(),
+    }
+    staged_paths = []
+    batch, rows = {}, {}
+    for name, df in deduped.items():
+        path = lake.staging_path(name, key)
+        df.write.mode("overwrite").parquet(path)
+        staged_paths.append(path)
+        batch[name] = spark.read.parquet(path)
+        rows[name] = batch[name].count()
+
     stored_events = lake.table(lk.EVENTS, committed)
-    new_events = merge.absent_events(stored_events, stages.events_table())
+    new_events = merge.absent_events(stored_events, batch[lk.EVENTS], rows[lk.EVENTS])
     new_commits = merge.absent_commits(
-        lake.table(lk.COMMITS, committed), stages.commits_table(), keep_position=True
+        lake.table(lk.COMMITS, committed), batch[lk.COMMITS], keep_position=True,
+        new_rows=rows[lk.COMMITS],
     )
     new_edges = merge.absent_contributions(
-        lake.table(lk.CONTRIBUTIONS, committed), stages.contributions_table()
+        lake.table(lk.CONTRIBUTIONS, committed), batch[lk.CONTRIBUTIONS], rows[lk.CONTRIBUTIONS]
+    )
+    new_funnel = merge.absent_funnel(
+        lake.table(lk.FUNNEL, committed), batch[lk.FUNNEL], rows[lk.FUNNEL]
     )
-    new_funnel = merge.absent_funnel(lake.table(lk.FUNNEL, committed), stages.funnel_table())
     ledger = stages.ledger.withColumn("ingested_at", F.current_timestamp())
     lake.write_tables(
         key,
@@ -147,11 +172,13 @@ def ingest_files(
             lk.FUNNEL: new_funnel,
             lk.QUARANTINE: stages.rejected,
             lk.METRICS: stages.file_metrics,
-            lk.FILE_REPORT: file_report(stages, stored_events),
+            lk.FILE_REPORT: file_report(stages, batch[lk.EVENTS], stored_events, rows[lk.EVENTS]),
             lk.LEDGER: ledger,
         },
         on_table_written,
     )
+    for path in staged_paths:
+        lk.remove_own_path(spark, path)
     lk.remove_own_path(spark, lines_path)
     lk.remove_own_path(spark, audit_path)
     return key

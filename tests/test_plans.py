@@ -56,3 +56,14 @@ def test_partitioning_changes_nothing(spark, small_dir):
     one = ArchiveStages(landed.coalesce(1), patterns).materialize().events_table()
     many = ArchiveStages(landed.repartition(7, "length"), patterns).materialize().events_table()
     assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, many.collect()), key=repr)
+
+
+def test_bounded_batch_never_shuffles_stored_events(spark, mid_dir):
+    from devpulse.operators import merge
+
+    stored = spark.read.parquet(f"{mid_dir}/gh_events.parquet")
+    batch = stored.limit(100)
+    plan = physical(merge.absent_events(stored, batch, new_rows=100))
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    unbounded = physical(merge.absent_events(stored, batch))
+    assert "LeftAnti" in unbounded

@@ -141,14 +141,12 @@ def ingest_files(
         lk.CONTRIBUTIONS: stages.contributions_table(),
         lk.FUNNEL: stages.funnel_table(),
     }
-    staged_paths = []
-    batch, rows = {}, {}
-    for name, df in deduped.items():
-        path = lake.staging_path(name, key)
-        df.write.mode("overwrite").parquet(path)
-        staged_paths.append(path)
-        batch[name] = spark.read.parquet(path)
-        rows[name] = batch[name].count()
+    staged_paths = {name: lake.staging_path(name, key) for name in deduped}
+    lk.run_concurrently(
+        [lambda n=name: deduped[n].write.mode("overwrite").parquet(staged_paths[n]) for name in deduped]
+    )
+    batch = {name: spark.read.parquet(path) for name, path in staged_paths.items()}
+    rows = {name: df.count() for name, df in batch.items()}
 
     stored_events = lake.table(lk.EVENTS, committed)
     new_events = merge.absent_events(stored_events, batch[lk.EVENTS], rows[lk.EVENTS])
@@ -177,7 +175,7 @@ def ingest_files(
         },
         on_table_written,
     )
-    for path in staged_paths:
+    for path in staged_paths.values():
         lk.remove_own_path(spark, path)
     lk.remove_own_path(spark, lines_path)
     lk.remove_own_path(spark, audit_path)

@@ -12,7 +12,8 @@ and insert-if-absent merges compare new keys against both, so history is never c
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,6 +160,21 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+# Independent writes of one batch submitted at once; Spark runs their tasks side by side.
+CONCURRENT_WRITES = 4
+
+
+def run_concurrently(actions: list[Callable[[], None]], workers: int = CONCURRENT_WRITES) -> None:
+    """Run independent Spark actions from a few driver threads; re-raise the first failure.
+
+    Every action runs to its end before a failure is raised, so no write is left half-started.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(actions)))) as pool:
+        futures = [pool.submit(action) for action in actions]
+    for future in futures:
+        future.result()
+
+
 class Lake:
     """Tables of one lake folder, optionally on top of a read-only history folder."""
 
@@ -237,9 +253,16 @@ class Lake:
     def write_tables(
         self, batch: str, tables: Mapping[str, DataFrame], on_table_written=None
     ) -> None:
-        """Write one batch: every table of ``tables`` in order, the ledger last (the commit)."""
-        ordered = [n for n in tables if n != LEDGER] + [LEDGER]
-        for name in ordered:
+        """Write one batch: every table but the ledger, then the ledger (the commit).
+
+        The other tables are independent Spark jobs and are submitted together; the ledger is
+        written only after all of them succeeded.
+        """
+
+        def write(name: str) -> None:
             self.write_batch_table(name, batch, tables[name])
             if on_table_written is not None:
                 on_table_written(name)
+
+        run_concurrently([lambda n=name: write(n) for name in tables if name != LEDGER])
+        write(LEDGER)

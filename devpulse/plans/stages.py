@@ -21,6 +21,7 @@ from devpulse.operators import dedup, normalize, parse, quality
 from devpulse.operators.normalize import EventRule
 from devpulse.sources import archive
 from devpulse.sources.archive import STATUS_COMPLETE, STATUS_TRUNCATED
+from devpulse.sources.lake import run_concurrently
 from devpulse.session import checkpoint_root
 from devpulse.sources.windows import WINDOW_END, WINDOW_START
 
@@ -74,12 +75,15 @@ class ArchiveStages:
             return self
         checkpoint_root(self.landed.sparkSession)
         decoded = self.decoded.persist(StorageLevel.MEMORY_AND_DISK)
+        cut: dict[str, DataFrame] = {}
         try:
-            flagged = self.staging_frame().checkpoint(eager=True)
-            audit = self.audit.checkpoint(eager=True)
+            run_concurrently([
+                lambda: cut.__setitem__("flagged", self.staging_frame().checkpoint(eager=True)),
+                lambda: cut.__setitem__("audit", self.audit.checkpoint(eager=True)),
+            ])
         finally:
             decoded.unpersist()
-        return ArchiveStages.from_staged(flagged, audit, self.bot_patterns, self.rules)
+        return ArchiveStages.from_staged(cut["flagged"], cut["audit"], self.bot_patterns, self.rules)
 
     @cached_property
     def resolved_rules(self) -> dict[str, EventRule]:

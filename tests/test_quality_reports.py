@@ -150,3 +150,21 @@ def test_merge_events_history(spark, small_dir, case):
     window = [eid for eid, (ev, _) in want["events"].items()
               if dt.datetime(2024, 1, 15) <= naive(ev["file_hour"]) < dt.datetime(2024, 1, 21)]
     assert set(by_id) == set(stored) | set(window)
+
+
+def test_late_file_backfill(spark, case):
+    root, want = case
+    stored = {r["event_id"] for r in pq.read_table(os.path.join(root, "gh_events.parquet")).to_pylist()}
+    start, end = dt.datetime(2024, 1, 15), dt.datetime(2024, 1, 21)
+    in_scope = [a for a in want["audit"] if start <= naive(a[1]) < end]
+    valid_by_file = collections.defaultdict(list)
+    for ev in want["valid"]:
+        valid_by_file[ev["path"]].append(ev["event_id"])
+    seen, expected = set(stored), {}
+    for path, hour, status, _, _ in in_scope:
+        ids = set(valid_by_file[path])
+        expected[path] = (naive(hour), status, len(valid_by_file[path]), len(ids - seen))
+        seen |= ids
+    got = {r["path"]: (r["file_hour"], r["status"], r["valid_events"], r["new_events"])
+           for r in jobs.late_file_backfill(spark, root).collect()}
+    assert got == expected

@@ -168,3 +168,40 @@ def test_late_file_backfill(spark, case):
     got = {r["path"]: (r["file_hour"], r["status"], r["valid_events"], r["new_events"])
            for r in jobs.late_file_backfill(spark, root).collect()}
     assert got == expected
+
+
+def _mark(done_hours):
+    start = dt.datetime(2024, 1, 15)
+    hours = [start + dt.timedelta(hours=i) for i in range(144)]
+    mark = None
+    for h in hours:
+        if h not in done_hours:
+            break
+        mark = h
+    nxt = hours[0] if mark is None else (mark + dt.timedelta(hours=1) if mark < hours[-1] else None)
+    name = None if nxt is None else f"{nxt:%Y-%m-%d}-{nxt.hour}.json.gz"
+    return mark, name
+
+
+def test_high_water_mark_and_status(spark, case):
+    root, want = case
+    stored = pq.read_table(os.path.join(root, "pipeline_files.parquet")).to_pylist()
+    done = {naive(r["sim_hour"]) for r in stored if r["status"] == "done"}
+    done |= {naive(a[1]) for a in want["audit"] if a[2] == "complete"}
+    mark, name = _mark(done)
+    got = jobs.high_water_mark(spark, root).collect()
+    assert [(r["mark"], r["next_file_name"]) for r in got] == [(mark, name)]
+
+    counts = collections.Counter(ev["path"] for ev in want["valid"])
+    done_files = [(o_mtime, p) for p, o_mtime in _arrivals(root) if any(a[0] == p and a[2] == "complete" for a in want["audit"])]
+    last = max(done_files)[1] if done_files else None
+    status = jobs.ingest_status(spark, root).first()
+    assert (status["mark"], status["next_file_name"]) == (mark, name)
+    assert status["files_ingested"] == len(done_files)
+    assert status["last_file_event_count"] == (counts.get(last, 0) if last else None)
+    assert status["valid_events"] == len(want["valid"])
+
+
+def _arrivals(root):
+    rows = pq.read_table(os.path.join(root, "landed_files.parquet"), columns=["path", "modification_time"]).to_pylist()
+    return [(r["path"], naive(r["modification_time"])) for r in rows]

@@ -394,7 +394,7 @@ def network_distances(
 ) -> DataFrame:
     """Hop distance from ``seed`` to every reachable actor (breadth-first over shared repos).
 
-    Each round expands only repos not expanded before, so a hot repo is joined once. The
+    Each hop expands only repos not expanded before, so a hot repo is joined once. The
     visited set is checkpointed to the shared checkpoint folder every round, which cuts the
     lineage and lets a lost executor's work be recomputed from the last round.
     """

@@ -1,4 +1,4 @@
-"""Reference SQL of the analyst questions and stored-table reports, one file per query.
+"""Plain SQL of the analyst questions and stored-table reports, one file per query.
 
 Each file states, in plain SQL over views named after the stored tables (``gh_events``,
 ``push_commits``, ``actor_repo_contributions``, ``funnel_events``, ``pipeline_files``), what
@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def query_sql() -> dict[str, str]:
     """Query name -> SQL text, for every ``.sql`` file of this package."""
     folder = resources.files(__name__)
     return {

@@ -1,4 +1,4 @@
-"""Stored-table queries against their reference SQL, run in DuckDB over the same Parquet files."""
+"""Stored-table queries against their SQL statements, run in DuckDB over the same Parquet files."""
 
 from __future__ import annotations
 
@@ -10,11 +10,11 @@ import duckdb
 import pytest
 
 from devpulse.plans import jobs
-from devpulse.plans.sql import reference_sql
+from devpulse.plans.sql import query_sql
 
 TABLES = ("gh_events", "push_commits", "actor_repo_contributions", "funnel_events", "pipeline_files")
 FOLDERS = ("sf0.01", "odd")
-SQL = reference_sql()
+SQL = query_sql()
 
 
 def norm(v):
@@ -45,7 +45,7 @@ def folder(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, folder, name):
+def test_query_matches_its_sql(spark, folder, name):
     root, con = folder
     df = getattr(jobs, name)(spark, root)
     got = sorted((tuple(norm(x) for x in r) for r in df.collect()), key=order)

@@ -125,8 +125,10 @@ def ingest_files(
     lines_path = lake.staging_path("lines", key)
     audit_path = lake.staging_path("audit", key)
     try:
-        raw.staging_frame().write.mode("overwrite").parquet(lines_path)
-        raw.audit.write.mode("overwrite").parquet(audit_path)
+        lk.run_concurrently([
+            lambda: raw.staging_frame().write.mode("overwrite").parquet(lines_path),
+            lambda: raw.audit.write.mode("overwrite").parquet(audit_path),
+        ])
     finally:
         decoded.unpersist()
     stages = ArchiveStages.from_staged(

@@ -4,9 +4,11 @@
     python -m devpulse query collaboration_network --tables /data/tables --param seed=alice \\
         --out /data/reports/network
     python -m devpulse ingest --tables /data/tables --lake /data/lake
+    python -m devpulse ingest --tables /data/tables --landing /data/landing --lake /data/lake
 
 ``--tables`` is a folder of ``<table>.parquet`` (the stored tables, ``landed_files`` and
-``bot_patterns``). Without ``--out`` a question prints up to ``--show`` rows; with it the whole
+``bot_patterns``); ``--landing`` reads archive files from a landing folder instead of
+``landed_files``. Without ``--out`` a question prints up to ``--show`` rows; with it the whole
 result is written as Parquet. Run it with ``spark-submit`` to use a cluster; the session must
 name a shared ``spark.checkpoint.dir``.
 """
@@ -22,6 +24,7 @@ from devpulse.plans import jobs
 from devpulse.plans.ingest import ingest_files
 from devpulse.session import configure_session
 from devpulse.sources.lake import Lake
+from devpulse.streaming.ingest import landing_files
 
 
 def _value(text: str):
@@ -55,6 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     i = sub.add_parser("ingest", help="ingest the window's landed files into a lake")
     i.add_argument("--tables", required=True)
     i.add_argument("--lake", required=True)
+    i.add_argument("--landing")
     args = parser.parse_args(argv)
 
     spark = configure_session(SparkSession.builder.appName("devpulse").getOrCreate())
@@ -65,8 +69,8 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.show(args.show, truncate=False)
     else:
-        key = ingest_files(Lake(spark, args.lake), jobs.landed(spark, args.tables),
-                           jobs.bot_patterns(spark, args.tables))
+        landed = landing_files(spark, args.landing) if args.landing else jobs.landed(spark, args.tables)
+        key = ingest_files(Lake(spark, args.lake), landed, jobs.bot_patterns(spark, args.tables))
         print(f"batch {key}" if key else "nothing new to ingest")
     return 0
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from devpulse.operators.normalize import EventRule
@@ -28,6 +29,23 @@ from devpulse.sources.windows import WINDOW_END, WINDOW_START
 LANDED_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 
 
+# Schema of Spark's binary-file source, which names the landing time ``modificationTime``.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def _landed_shape(files: DataFrame) -> DataFrame:
+    return files.select(
+        "path", F.col("modificationTime").alias("modification_time"), "length", "content"
+    )
+
+
+def landing_files(spark: SparkSession, landing: str) -> DataFrame:
+    """Every object below a landing folder as ``path, modification_time, length, content``."""
+    configure_session(spark)
+    reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    return _landed_shape(reader.option("recursiveFileLookup", "true").load(landing))
+
+
 def landing_stream(
     spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -36,10 +54,14 @@ def landing_stream(
     Each re-fetch must land under a new path: the file source takes a path once.
     """
     configure_session(spark)
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(landing)
+    return _landed_shape(reader.load(landing))
 
 
 def landed_table_stream(

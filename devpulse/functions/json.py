@@ -81,6 +81,17 @@ def integral(v: Column, k: Column | None = None) -> Column:
     return F.when(is_number(k) & (vget(v, "$", "double") == as_long.cast("double")), as_long)
 
 
+# Kind heads of JSON integers that fit 64 bits; 2.0 is a DECIMAL, and so is an integer too big
+# for 64 bits.
+_INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+
+def integer(v: Column, k: Column | None = None) -> Column:
+    """The value as a 64-bit integer when it is written as a JSON integer (not 2.0, not "2")."""
+    k = kind(v) if k is None else k
+    return F.when(k.isin(*_INTEGER_KINDS), vget(v, "$", "bigint"))
+
+
 def lax_integer(v: Column, k: Column | None = None) -> Column:
     """An integer, an integral float or a string of decimal digits, as a 64-bit integer."""
     k = kind(v) if k is None else k

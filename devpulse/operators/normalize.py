@@ -23,7 +23,7 @@ from devpulse.functions.bots import bot_flag
 from devpulse.functions.json import (
     OBJECT,
     as_string,
-    integral,
+    integer,
     kind,
     misshapen,
     truthy,
@@ -91,9 +91,9 @@ def _pull_request_rule() -> EventRule:
     author = as_string(vget(payload_col(), "$.pull_request.user.login"))
     author = F.when(author != "", author)
     language = as_string(vget(payload_col(), "$.pull_request.base.repo.language"))
-    base_id = integral(vget(payload_col(), "$.pull_request.base.repo.id"))
+    base_id = integer(vget(payload_col(), "$.pull_request.base.repo.id"))
     columns = {
-        "pr_number": integral(vget(payload_col(), "$.pull_request.number")).try_cast("int"),
+        "pr_number": integer(vget(payload_col(), "$.pull_request.number")).try_cast("int"),
         "pr_author_login": author,
         "pr_action": action,
         "pr_merged": F.when(action == "closed", truthy(vget(payload_col(), "$.pull_request.merged"))),
@@ -136,7 +136,7 @@ def _push_rule() -> EventRule:
 def _fork_rule() -> EventRule:
     return EventRule(
         "ForkEvent",
-        columns={"fork_forkee_repo_id": integral(vget(payload_col(), "$.forkee.id"))},
+        columns={"fork_forkee_repo_id": integer(vget(payload_col(), "$.forkee.id"))},
     )
 
 

@@ -112,27 +112,28 @@ def test_random_envelopes_match_rules(spark, lines):
     want = bf.ingest([{"path": path, "modification_time": when, "content": content}], patterns)
 
     cols = ("line_no", "event_id", "event_type", "created_at", "actor_login", "actor_id", "repo_id", "repo_name")
-    got = sorted(tuple(r[c] for c in cols) + (r["fell_back"],) for r in stages.flagged.where("reject_stage is null").collect())
-    expected = sorted(
+    got = sorted((tuple(r[c] for c in cols) + (r["fell_back"],) for r in stages.flagged.where("reject_stage is null").collect()),
+                 key=repr)
+    expected = sorted((
         tuple(e[c].replace(tzinfo=None) if c == "created_at" else e[c] for c in cols) + (e["fell_back"],)
         for e in want["valid"]
-    )
+    ), key=repr)
     assert got == expected
 
     pr_cols = ("pr_number", "pr_author_login", "pr_action", "pr_merged", "pr_language", "pr_base_repo_id",
                "fork_forkee_repo_id", "is_bot")
-    got_events = sorted((r["event_id"],) + tuple(r[c] for c in pr_cols) for r in stages.events_table().collect())
+    got_events = sorted(((r["event_id"],) + tuple(r[c] for c in pr_cols) for r in stages.events_table().collect()), key=repr)
     expected_events = []
     for eid, (ev, pr) in want["events"].items():
         fork = bf.fork_id(ev) if ev["event_type"] == "ForkEvent" and not ev["fell_back"] else None
         expected_events.append((eid,) + tuple(pr.get(c) for c in pr_cols[:6]) + (fork, ev["is_bot"]))
-    assert got_events == sorted(expected_events)
+    assert got_events == sorted(expected_events, key=repr)
 
-    got_commits = sorted((r["event_id"], r["sha"], r["commit_pos"], r["author_name"], r["author_email"])
-                         for r in stages.commits_table().collect())
+    got_commits = sorted(((r["event_id"], r["sha"], r["commit_pos"], r["author_name"], r["author_email"])
+                          for r in stages.commits_table().collect()), key=repr)
     assert got_commits == sorted(
-        (ev["event_id"], sha, pos, name, email) for ev, pos, sha, name, email in want["commits"].values()
+        ((ev["event_id"], sha, pos, name, email) for ev, pos, sha, name, email in want["commits"].values()), key=repr
     )
-    got_edges = sorted((r["actor_login"], r["repo_id"], r["contribution_type"])
-                       for r in stages.contributions_table().collect())
-    assert got_edges == sorted(want["edges"])
+    got_edges = sorted(((r["actor_login"], r["repo_id"], r["contribution_type"])
+                        for r in stages.contributions_table().collect()), key=repr)
+    assert got_edges == sorted(want["edges"], key=repr)

@@ -117,9 +117,8 @@ class _Tree(HTMLParser):
             parent = self.open[-1][1]
             share = 10 * linked // max(10, len(text))
             features = [
-                f"size={min(6, len(text).bit_length() // 2)}",
+                f"long={len(text) > 80}",
                 "links=" + ("none" if share == 0 else "some" if share < 5 else "most"),
-                f"sentence={text[-1] in '.!?:'}",
                 "in=" + self.open[-1][0],
             ]
             self.nodes.append(Node(parent, features, self.nodes[parent].label, text))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import bpe, extraction, language, quality, urls
+from devpulse.llm import bpe, decontamination, extraction, language, privacy, quality, urls
 from devpulse.sources.lake import read_table
 
 
@@ -70,3 +70,22 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "pages")
     texts = pages.select("page_id", "url", extraction.main_text(F.col("html")).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items; documents without any have no row."""
+    return decontamination.find_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def private_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and places as kind:start:end."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = privacy.with_spans(docs, privacy.SecretFinder.learn(docs))
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    count = lambda kind: F.size(F.filter("pattern_spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in privacy.PATTERNS],
+        F.sha2(places(F.col("pattern_spans")), 256).alias("base_sha256"),
+        places(F.col("private_spans")).alias("spans"),
+    )

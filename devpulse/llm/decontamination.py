@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +54,7 @@ def templates(texts: pa.Array) -> tuple[Words, Words, np.ndarray]:
     A word with a digit is a number, a unit right after a number is a unit, and a word that starts
     with a capital letter within a sentence is a name. Other words count lower-cased.
     """
-    cased, words = split_words(texts), split_words(texts, lower=True)
+    cased, words = split_words(texts), split_words(pc.utf8_lower(texts))
     n = len(words.start)
     digits = np.concatenate(([0], np.cumsum(_DIGIT[words.data])))
     number = digits[words.end] > digits[words.start]
@@ -61,8 +62,8 @@ def templates(texts: pa.Array) -> tuple[Words, Words, np.ndarray]:
     after[1:] = number[:-1]
     place = np.searchsorted(_UNIT_HASHES, words.hash).clip(0, len(_UNIT_HASHES) - 1)
     unit = after & (_UNIT_HASHES[place] == words.hash)
-    initial = cased.data[cased.start]
-    capital = (initial >= 65) & (initial <= 90)
+    initial, second = cased.data[cased.start], cased.data[np.minimum(cased.start + 1, cased.end - 1)]
+    capital = (initial >= 65) & (initial <= 90) & (second > 90)  # words all in capitals aren't names
     starts = np.ones(n, bool)
     starts[1:] = _ENDS[words.data[words.end[:-1] - 1]]
     starts[words.first[:-1][np.diff(words.first) > 0]] = True

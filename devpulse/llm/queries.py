@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import bpe, decontamination, extraction, language, privacy, quality, urls
+from devpulse.llm import bpe, decontamination, extraction, language, privacy, quality, urls, warc
+from devpulse.session import work_dir
 from devpulse.sources.lake import read_table
 
 
@@ -89,3 +90,12 @@ def private_data(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(places(F.col("pattern_spans")), 256).alias("base_sha256"),
         places(F.col("private_spans")).alias("spans"),
     )
+
+
+def archived_pages(spark: SparkSession, root: str, file_bytes: int = 64 << 20) -> DataFrame:
+    """Write all pages into a new WARC archive in the shared work folder, and list its records."""
+    folder = work_dir(spark, "archive")
+    warc.write_archive(read_table(spark, root, "pages"), folder, warc.Archive(file_bytes))
+    return warc.read_archive(spark, folder, payloads=False).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to"
+    )

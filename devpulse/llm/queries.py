@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import bpe, decontamination, extraction, language, privacy, quality, urls, warc
+from devpulse.llm import bpe, decontamination, extraction, language, privacy, quality, substrings, urls, warc
 from devpulse.session import work_dir
 from devpulse.sources.lake import read_table
 
@@ -99,3 +99,9 @@ def archived_pages(spark: SparkSession, root: str, file_bytes: int = 64 << 20) -
     return warc.read_archive(spark, folder, payloads=False).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to"
     )
+
+
+def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document, how many repeat long passages of earlier ones, and what is left."""
+    kept = substrings.without_repeats(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import bpe, decontamination, extraction, language, privacy, quality, substrings, urls, warc
+from devpulse.llm import bpe, decontamination, extraction, language, privacy, quality, similarity, substrings, urls, warc
 from devpulse.session import work_dir
 from devpulse.sources.lake import read_table
 
@@ -105,3 +105,8 @@ def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document, how many repeat long passages of earlier ones, and what is left."""
     kept = substrings.without_repeats(read_table(spark, root, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near duplicates of every document: 4-word shingles, similarity 0.85 or more."""
+    return similarity.near_duplicates(read_table(spark, root, "documents"), similarity.Near(width=4, percent=85))

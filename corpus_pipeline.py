@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import bpe, decontamination, privacy, quality
+from devpulse.llm import bpe, decontamination, privacy, quality, similarity
 from devpulse.session import work_dir
 from devpulse.sources.lake import read_table
 
@@ -23,10 +23,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return judged.where("quality.kept").select("doc.*")
 
 
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near duplicates."""
+    copies = similarity.near_duplicates(docs).where("component_id < doc_id")
+    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark items."""
     found = decontamination.find_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,6 +52,7 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", good_quality),
+    ("near duplicates", without_near_duplicates),
     ("benchmark decontamination", without_benchmarks),
     ("personal data", without_private_data),
     ("tokens", tokens),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devpulse.llm.steps import stored
 from devpulse.session import work_dir
 
 
@@ -28,12 +29,10 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has the columns a and b. Links of nodes to themselves count for nothing. The number
     of rounds grows with the logarithm of the longest chain; each is written to the work folder.
     """
-    spark = links.sparkSession
-    folder, turn, before = work_dir(spark, "components"), 0, None
+    folder, turn, before = work_dir(links.sparkSession, "components"), 0, None
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
     while True:
-        links.write.parquet(f"{folder}/{turn}")
-        links = spark.read.parquet(f"{folder}/{turn}")
+        links = stored(links, f"{folder}/{turn}")
         state = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
         if state == before:
             break

@@ -48,7 +48,7 @@ _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
 _ENDS = np.isin(np.arange(256), list(b".!?:"))
 
 
-def templates(texts: pa.Array) -> tuple[Words, Words, np.ndarray]:
+def templates(texts: pa.Array, names: bool = True) -> tuple[Words, Words, np.ndarray]:
     """Words of the texts, their template, and which words are placeholders there.
 
     A word with a digit is a number, a unit right after a number is a unit, and a word that starts
@@ -67,18 +67,21 @@ def templates(texts: pa.Array) -> tuple[Words, Words, np.ndarray]:
     starts = np.ones(n, bool)
     starts[1:] = _ENDS[words.data[words.end[:-1] - 1]]
     starts[words.first[:-1][np.diff(words.first) > 0]] = True
-    name = capital & ~starts
+    name = capital & ~starts & names
     hashes = np.select([number, unit, name], [NUMBER, UNIT, NAME], words.hash)
     return words, replace(words, hash=mix(hashes)), number | unit | name
 
 
-def _windows(ids: pa.Array, texts: pa.Array, widths: Sequence[int], whole: int, known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _windows(ids: pa.Array, texts: pa.Array, widths: Sequence[int], whole: int, known: np.ndarray | None, names: bool) -> Iterator[pa.RecordBatch]:
     """Template windows of each width with their placeholders' values; at least half are words.
 
-    Widths below ``whole`` count for texts of just that length if ``known`` is None and ``whole``
-    is set (the benchmark's side); ``known`` are the only hashes wanted.
+    The benchmark also gets windows in which names are plain words, since texts all in capitals
+    don't show which words are names.
+
+    ``whole`` is set for the benchmark: there, smaller widths count only for texts of that length.
+    ``known`` are the only hashes wanted.
     """
-    words, template, slot = templates(texts)
+    words, template, slot = templates(texts, names)
     lengths = np.diff(words.first)
     slots = np.concatenate(([0], np.cumsum(slot)))
     for width in widths:
@@ -105,7 +108,8 @@ def _windows(ids: pa.Array, texts: pa.Array, widths: Sequence[int], whole: int,
 def _all_windows(rows: DataFrame, widths: Sequence[int], whole: int = 0, known: np.ndarray | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches):
-            yield from _windows(part["id"], part["text"], widths, whole, known)
+            for names in (True, False) if whole else (True,):
+                yield from _windows(part["id"], part["text"], widths, whole, known, names)
 
     return rows.mapInArrow(run, "id long, at long, key long, filled array<long>")
 

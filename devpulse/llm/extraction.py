@@ -167,7 +167,7 @@ class TreeModel:
         for node in nodes:
             rows = [weights[f] for f in node.features if f in weights]
             # A class name that tells the purpose counts twice, as authors choose it with care.
-            rows += [weights[f] for f in node.features if f[:5] == "hint="]
+            rows += [weights[f] for f in node.features if f[:5] == "hint=" and f in weights]
             # The shape of a block says less than its features together suggest: they overlap.
             weight = 0.3 if node.text is not None else 1.0
             logs = [weight * sum(r[s] for r in rows) for s in states]

@@ -12,6 +12,7 @@ import os
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from devpulse.llm import bpe, decontamination, extraction, language, privacy, quality, similarity, substrings, urls, warc
 from devpulse.session import work_dir
@@ -34,7 +35,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _ids_digest(lists: pa.Array) -> pa.Array:
     """SHA-256 of each id list as little-endian unsigned 32-bit integers."""
     return pa.array([hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in bpe.id_arrays(lists)])

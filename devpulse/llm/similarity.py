@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from devpulse.llm.components import components
+from devpulse.llm.steps import stored
 from devpulse.llm.words import blocks, mix, split_words
 from devpulse.session import work_dir
 
@@ -138,23 +139,23 @@ def _signatures(docs: DataFrame, near: Near) -> DataFrame:
     return docs.mapInArrow(run, "signature long, set long, more long")
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, near: Near) -> DataFrame:
-    """The pairs of sets that are similar, by their whole texts."""
+def _compared(pairs: DataFrame, texts: DataFrame, near: Near) -> DataFrame:
+    """The distance of each pair of sets, by their whole texts, and whether it makes a link."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for wide in batches:
-            for part in blocks([wide], "text_a"):
-                found = []
-                for some in blocks([part], "text_b"):
-                    key, row = (np.concatenate(x) for x in zip(*(shingle_sets(some[c], near.width) for c in ("text_a", "text_b"))))
+            for half in blocks([wide], "text_a"):
+                for part in blocks([half], "text_b"):
+                    key, row = (np.concatenate(x) for x in zip(*(shingle_sets(part[c], near.width) for c in ("text_a", "text_b"))))
                     order = np.lexsort((key, row))
                     same = (np.diff(key[order]) == 0) & (np.diff(row[order]) == 0)
-                    both = np.bincount(row[order][1:][same], minlength=some.num_rows)
-                    either = np.bincount(row, minlength=some.num_rows) - both
-                    found.append(100 * both >= near.percent * either)
-                yield part.select(["a", "b"]).filter(pa.array(np.concatenate(found)))
+                    both = np.bincount(row[order][1:][same], minlength=part.num_rows)
+                    either = np.bincount(row, minlength=part.num_rows) - both
+                    columns = [part["a"], part["b"], pa.array(1 - both / either), pa.array(100 * both >= near.percent * either)]
+                    yield pa.record_batch(columns, ["a", "b", "distance", "linked"])
 
     side = lambda name: texts.select(F.col("set").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+    return both.mapInArrow(run, "a long, b long, distance double, linked boolean")
 
 
 def near_duplicates(docs: DataFrame, near: Near = Near()) -> DataFrame:
@@ -165,47 +166,63 @@ def near_duplicates(docs: DataFrame, near: Near = Near()) -> DataFrame:
     must be copies; each gets a row. Other columns aren't read. Texts with equal sets count as one
     until the end, so exact copies cost no comparison.
     """
-    spark = docs.sparkSession
-    folder = work_dir(spark, "near")
+    folder = work_dir(docs.sparkSession, "near")
 
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+    def keep(rows: DataFrame, name: str) -> DataFrame:
+        return stored(rows, f"{folder}/{name}")
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = stored(_sets(docs, near), "sets")
+    sets = keep(_sets(docs, near), "sets")
     signatures = _signatures(docs, near)
     common = signatures.groupBy("signature").agg(F.count("*").alias("n"), F.min("set").alias("low"), F.max("set").alias("high"))
     common = common.where("low < high").select("signature", "n")
-    members = stored(signatures.join(common, "signature").distinct(), "members")
+    members = keep(signatures.join(common, "signature").distinct(), "members")
 
     # Each set leaves out its most common signatures, as many as it can spare.
     rank = F.row_number().over(Window.partitionBy("set", "more").orderBy(F.desc("n"), "signature"))
     rare = members.withColumn("rank", rank).where(F.col("rank") > F.col("more") % (1 << 32)).select("signature", "set")
     heads = rare.groupBy("signature").agg(F.min("set").alias("head"), F.max("set").alias("last")).where("head < last").drop("last")
-    rare = stored(rare.join(heads, "signature"), "rare")
+    rare = keep(rare.join(heads, "signature"), "rare")
 
     one_each = sets.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     wanted = one_each.join(rare.select("set").distinct(), "set", "left_semi")
-    texts = stored(docs.join(wanted, "doc_id").dropDuplicates(["set"]), "texts")
+    texts = keep(docs.join(wanted, "doc_id").dropDuplicates(["set"]), "texts")
 
     # First each set is compared with the one that heads most of its signatures; most links show.
     votes = rare.where("set != head").groupBy("set", "head").count()
     best = votes.groupBy("set").agg(F.max_by("head", F.struct("count", "head")).alias("head"))
-    first = stored(_linked(best.select(F.col("set").alias("a"), F.col("head").alias("b")), texts, near), "first")
-    known = stored(components(first), "known")
-
-    # Then all sets that share a signature but aren't connected yet.
-    apart = rare.select("signature", "set").join(known.withColumnRenamed("node", "set"), "set", "left")
-    apart = apart.select("signature", "set", F.coalesce("component", "set").alias("component"))
+    first = keep(_compared(best.select(F.col("set").alias("a"), F.col("head").alias("b")), texts, near), "first")
+    links = first.where("linked").select("a", "b")
+    known = keep(components(links), "known")
+
+    # Then all sets that share a signature and aren't connected yet, but for those that can't be
+    # similar: by their sizes, or as their distances to the same third set differ too much.
+    sizes = sets.where("set is not null").groupBy("set").agg(F.first("n_shingles").alias("size"))
+    facts = rare.select("set").distinct().join(sizes, "set").join(known.withColumnRenamed("node", "set"), "set", "left")
+    facts = facts.join(first.select(F.col("a").alias("set"), F.col("b").alias("head"), "distance"), "set", "left")
+    facts = facts.withColumn("component", F.coalesce("component", "set"))
+    apart = rare.select("signature", "set").join(facts, "set")
     mixed = apart.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = stored(apart.join(mixed.select("signature"), "signature"), "apart")
-    other = apart.select("signature", F.col("set").alias("b"), F.col("component").alias("other"))
-    pairs = apart.withColumnRenamed("set", "a").join(other, "signature").where("component < other").select("a", "b").distinct()
-    links = first.unionByName(_linked(pairs, texts, near))
+    apart = keep(apart.join(mixed.select("signature"), "signature"), "apart")
+    a, b = apart.alias("a"), apart.alias("b")
+    possible = (
+        (F.col("a.component") < F.col("b.component"))
+        & (100 * F.least("a.size", "b.size") >= near.percent * F.greatest("a.size", "b.size"))
+        & ~F.coalesce((F.col("a.head") == F.col("b.set")) | (F.col("b.head") == F.col("a.set")), F.lit(False))
+        & ~F.coalesce(
+            (F.col("a.head") == F.col("b.head"))
+            & (F.abs(F.col("a.distance") - F.col("b.distance")) > 1 - near.percent / 100 + 1e-9),
+            F.lit(False),
+        )
+    )
+    pairs = a.join(b, (F.col("a.signature") == F.col("b.signature")) & possible)
+    pairs = pairs.select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
+    # Chains of known links become stars, which leaves less to connect.
+    star = known.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    links = star.unionByName(_compared(pairs, texts, near).where("linked").select("a", "b"))
 
     grouped = sets.join(components(links).withColumnRenamed("node", "set"), "set", "left")
-    grouped = stored(grouped.select("doc_id", "n_shingles", F.coalesce("component", "set").alias("component")), "grouped")
+    grouped = keep(grouped.select("doc_id", "n_shingles", F.coalesce("component", "set").alias("component")), "grouped")
     smallest = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")

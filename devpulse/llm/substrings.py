@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devpulse.llm.steps import stored
 from devpulse.llm.words import Words, blocks, split_words
 from devpulse.session import work_dir
 
@@ -167,9 +168,9 @@ def without_repeats(docs: DataFrame, passages: Passages = Passages()) -> DataFra
     )
     shared = anchors.join(first.where("first_doc < last_doc").drop("last_doc"), "key")
     hits = shared.groupBy("doc_id").agg(F.collect_list(F.struct("at", "first_doc", "first_at")).alias("hits"))
-    folder = f"{work_dir(spark, 'passages')}/extended"
-    _mapped(docs.join(hits, "doc_id", "left"), _extended, passages, _STAGED).write.parquet(folder)
-    staged = spark.read.parquet(folder)
+    folder = work_dir(spark, "passages")
+    hits = stored(hits, f"{folder}/hits")
+    staged = stored(_mapped(docs.join(hits, "doc_id", "left"), _extended, passages, _STAGED), f"{folder}/extended")
     zipped = F.explode(F.arrays_zip("at", "a", "b")).alias("w")
     windows = staged.where(F.size("at") > 0).select("doc_id", zipped).select("doc_id", "w.*")
     earliest = windows.groupBy("a", "b").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))

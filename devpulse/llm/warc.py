@@ -22,6 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from devpulse.llm.steps import stored
 from devpulse.llm.words import blocks
 from devpulse.session import work_dir
 
@@ -99,8 +100,7 @@ def _revisits(records: DataFrame, archive: Archive) -> DataFrame:
 def _first_ids(sizes: DataFrame, file_bytes: int, folder: str) -> np.ndarray:
     """The first id of each file: one number a file, from running sums over ids and sizes."""
     ordered = sizes.repartitionByRange("id").select("id", "packed", F.spark_partition_id().alias("part"))
-    ordered.write.parquet(folder)  # the ranges are sampled anew whenever this is computed
-    ordered = sizes.sparkSession.read.parquet(folder)
+    ordered = stored(ordered, folder)  # the ranges are sampled anew whenever this is computed
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row a range
     totals = ordered.groupBy("part").agg(F.sum("packed").alias("total"))
     totals = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
@@ -118,14 +118,11 @@ def write_archive(rows: DataFrame, folder: str, archive: Archive = Archive(), ke
     whole number that names the record; rows without one are an error, and of rows that share one,
     each gets a record unless it is a revisit. Other columns aren't read.
     """
-    spark = rows.sparkSession
-    scratch = work_dir(spark, "warc")
+    scratch = work_dir(rows.sparkSession, "warc")
     rows = rows.select(F.col(key).cast("long").alias("id"), F.col(url).alias("url"), F.col(payload).alias("payload"))
     rows = rows.withColumn("id", F.when(F.col("id").isNull(), F.raise_error(F.lit("a record has no id"))).otherwise(F.col("id")))
-    _responses(rows, archive).write.option("compression", "none").parquet(f"{scratch}/records")
-    records = spark.read.parquet(f"{scratch}/records")
-    _revisits(records, archive).write.option("compression", "none").parquet(f"{scratch}/revisits")
-    revisits = spark.read.parquet(f"{scratch}/revisits")
+    records = stored(_responses(rows, archive), f"{scratch}/records", compression="none")
+    revisits = stored(_revisits(records, archive), f"{scratch}/revisits", compression="none")
     final = records.select("id", "packed").join(revisits.select("id", F.col("packed").alias("short")).distinct(), "id", "left")
     starts = _first_ids(final.select("id", F.coalesce("short", "packed").alias("packed")), archive.file_bytes, f"{scratch}/sizes")
 
@@ -172,9 +169,8 @@ def write_archive(rows: DataFrame, folder: str, archive: Archive = Archive(), ke
 
     members = records.select("id", F.lit(False).alias("again"), "member").unionByName(revisits.select("id", F.lit(True).alias("again"), "member"))
     members = members.withColumn("file", file_of("id")).repartition("file").sortWithinPartitions("file", "id", F.desc("again"))
-    members.mapInArrow(write, _MANIFEST).write.parquet(f"{scratch}/written")
-    spark.read.parquet(f"{scratch}/written").mapInArrow(commit, _MANIFEST).write.parquet(f"{folder}/manifest")
-    return spark.read.parquet(f"{folder}/manifest")
+    written = stored(members.mapInArrow(write, _MANIFEST), f"{scratch}/written")
+    return stored(written.mapInArrow(commit, _MANIFEST), f"{folder}/manifest")
 
 
 def _members(source: pa.NativeFile) -> Iterator[bytes]:

@@ -54,7 +54,6 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("--tables", required=True)
     q.add_argument("--param", action="append", default=[])
     q.add_argument("--out")
-    q.add_argument("--show", type=int, default=50)
     i = sub.add_parser("ingest", help="ingest the window's landed files into a lake")
     i.add_argument("--tables", required=True)
     i.add_argument("--lake", required=True)
@@ -67,7 +66,8 @@ def main(argv: list[str] | None = None) -> int:
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:
-            df.show(args.show, truncate=False)
+            for row in df.toJSON().toLocalIterator():
+                print(row)
     else:
         landed = landing_files(spark, args.landing) if args.landing else jobs.landed(spark, args.tables)
         key = ingest_files(Lake(spark, args.lake), landed, jobs.bot_patterns(spark, args.tables))

@@ -95,7 +95,7 @@ def integer(v: Column, k: Column | None = None) -> Column:
 def lax_integer(v: Column, k: Column | None = None) -> Column:
     """An integer, an integral float or a string of decimal digits, as a 64-bit integer."""
     k = kind(v) if k is None else k
-    digits = (k == STRING) & vget(v, "$", "string").rlike("^[0-9]+$")
+    digits = (k == STRING) & vget(v, "$", "string").rlike(r"^[0-9]+\z")
     return F.when(digits, vget(v, "$", "bigint")).otherwise(integral(v, k))
 
 
@@ -130,9 +130,9 @@ def misshapen(v: Column, k: Column | None = None) -> Column:
 # seconds and fraction, optional zone (Z or +hh:mm / +hhmm / +hh).
 ISO_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([Tt ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
+    r"([Tt ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
 )
-_ZONE_SUFFIX = r"([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_ZONE_SUFFIX = r"([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 
 
 def _iso_text_time(text: Column) -> Column:

@@ -38,14 +38,17 @@ BROADCAST_LEDGER_ROWS = 2_000_000
 
 
 def pending_objects(lake: Lake, landed: DataFrame, start: str | None, end: str | None) -> DataFrame:
-    """Archive objects of the window that the lake's ledger does not list yet.
+    """Archive objects of the window that no batch of this lake has ingested yet.
+
+    The ledger of stored history doesn't count: a file that an earlier load lists, say as failed,
+    is read again, and the merge keeps events that are stored already from being added twice.
 
     Paths are unique in a landing folder (each re-fetch lands under a new path), so objects are
     not deduplicated here: that would shuffle every compressed file. The listed paths are
     counted first and broadcast only below :data:`BROADCAST_LEDGER_ROWS`, so the file contents
     stay where the scan read them.
     """
-    listed = lake.table(lk.LEDGER).select(F.col("filename").alias("path")).distinct()
+    listed = lake.batch_rows(lk.LEDGER).select(F.col("filename").alias("path")).distinct()
     objects = in_window(landed, start, end)
     count = listed.count()
     if count == 0:

@@ -462,11 +462,16 @@ def run_analyst_query(spark: SparkSession, root: str, name: str, **params) -> Da
     return ANALYST_QUESTIONS[name](spark, root, **params)
 
 
-def run_analyst_queries(spark: SparkSession, root: str) -> DataFrame:
-    """Run all five questions with their defaults; one row per question with its row count."""
+def run_analyst_queries(
+    spark: SparkSession, root: str, params: dict[str, dict] | None = None
+) -> DataFrame:
+    """Rows of all five questions: the question's name and each row as a JSON object.
+
+    ``params`` holds keyword parameters by question; the others run with their defaults.
+    """
     parts = [
-        run_analyst_query(spark, root, name).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("question"), F.col("rows").cast("bigint")
+        run_analyst_query(spark, root, name, **(params or {}).get(name, {})).select(
+            F.lit(name).alias("question"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row")
         )
         for name in ANALYST_QUESTIONS
     ]

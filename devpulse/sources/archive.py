@@ -28,7 +28,7 @@ from devpulse.session import configure_session
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # File-name rule of the archive: date, dash, hour of one or two digits, ".json.gz".
-ARCHIVE_NAME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})-([0-9]{1,2})\.json\.gz$"
+ARCHIVE_NAME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})-([0-9]{1,2})\.json\.gz\z"
 
 STATUS_COMPLETE = "complete"
 STATUS_TRUNCATED = "truncated"

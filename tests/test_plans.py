@@ -31,9 +31,10 @@ def test_language_query_pushes_its_filter(spark, mid_dir):
 
 
 def test_archive_checks_use_python_only_to_inflate(spark, small_dir):
+    fresh = jobs.ArchiveStages(jobs.landed(spark, small_dir), jobs.bot_patterns(spark, small_dir), None)
+    staged = physical(fresh.staging_frame())
+    assert "MapInArrow" in staged and "EvalPython" not in staged
     st = jobs.stages(spark, small_dir)
-    staged = physical(st.staging_frame()) if st.landed is not None else ""
-    assert "EvalPython" not in staged
     for df in (st.normalized, st.commits, st.edges, st.funnel, st.ledger, st.metrics):
         plan = physical(df)
         assert "EvalPython" not in plan and "MapInArrow" not in plan

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are hashed in blocks of about this many bytes, which bounds a task's memory.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93  # odd, so invertible modulo 2**64
 _IS_SPACE = np.zeros(256, bool)

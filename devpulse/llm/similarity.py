@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from devpulse.llm.components import components
 from devpulse.llm.steps import stored
-from devpulse.llm.words import blocks, mix, split_words
+from devpulse.llm.words import ROW_BITS, blocks, mix, split_words
 from devpulse.session import work_dir
 
 
@@ -43,8 +43,8 @@ class Near:
         return most + 1 + most // 5, most // 10
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of each text, in order, and the number of the text of each.
+def _tagged_shingles(texts: pa.Array, width: int) -> np.ndarray:
+    """Distinct shingle hashes of each text, below the number of their text, in order.
 
     A text with fewer words than a shingle has one of all its words; one without words has none.
     """
@@ -53,12 +53,15 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(words.first)
     short = np.flatnonzero((counts > 0) & (counts < width))
     key = np.concatenate((key, words.spans(words.first[short], words.first[short + 1])))
-    text = np.concatenate((words.text[begin], short))
-    order = np.lexsort((key, text))
-    key, text = key[order], text[order]
-    new = np.ones(len(key), bool)
-    new[1:] = (np.diff(text) != 0) | (np.diff(key) != 0)
-    return key[new], text[new]
+    text = np.concatenate((words.text[begin], short)).astype(np.uint64)
+    tagged = np.sort((text << np.uint64(64 - ROW_BITS)) | (key >> np.uint64(ROW_BITS)))
+    return tagged[np.diff(tagged, prepend=~tagged[:1]) != 0]
+
+
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingle hashes of each text, and the number of the text of each."""
+    tagged = _tagged_shingles(texts, width)
+    return tagged << np.uint64(ROW_BITS), (tagged >> np.uint64(64 - ROW_BITS)).astype(np.int64)
 
 
 def _starts(groups: np.ndarray) -> np.ndarray:
@@ -94,22 +97,19 @@ def _signatures(docs: DataFrame, near: Near) -> DataFrame:
         cells, common = near.cells(limit)
         most = near.differing(sizes + np.minimum(sizes * 100 // near.percent, limit - 1))
         cell = (mix(key ^ np.uint64(0x2545F4914F6CDD1D)) % cells[text].astype(np.uint64)).astype(np.int64)
-        order = np.lexsort((cell, text))
-        text, cell, key = text[order], cell[order], key[order]
-        starts = _starts(text * (cells.max() + 1) + cell)
-        text, cell = text[starts], cell[starts]
-        content = np.add.reduceat(mix(key), starts)
-        empty = cells - np.bincount(text, minlength=len(sizes))
+        cells = np.where(sizes > 0, cells, 0)
+        first = np.cumsum(cells) - cells
+        content = np.zeros(cells.sum(), np.uint64)
+        np.add.at(content, first[text] + cell, mix(key))
+        held = np.bincount(first[text] + cell, minlength=len(content)) > 0
+        text = np.repeat(np.arange(len(sizes)), cells)
+        cell = np.arange(len(content)) - first[text]
+        empty = cells - np.bincount(text[held], minlength=len(sizes))
         # Signatures that two linked sets surely share. If empty cells may be all that they do
         # share, these count too and nothing is left out.
         shared = cells - most - empty
-        full = np.flatnonzero((shared <= 0) & (sizes > 0))
-        if len(full):
-            every = np.repeat(full, cells[full])
-            number = np.arange(len(every)) - np.repeat(np.cumsum(cells[full]) - cells[full], cells[full])
-            held = np.isin(every * (cells.max() + 1) + number, text * (cells.max() + 1) + cell)
-            text, cell = np.concatenate((text, every[~held])), np.concatenate((cell, number[~held]))
-            content = np.concatenate((content, np.zeros((~held).sum(), np.uint64)))
+        held |= (shared <= 0)[text]
+        text, cell, content = text[held], cell[held], content[held]
         signature = mix(content + mix((cell * 64 + band[text]).astype(np.uint64)))
         spare = np.maximum(shared - 1, 0)
         later = np.minimum(spare, common)
@@ -145,10 +145,9 @@ def _compared(pairs: DataFrame, texts: DataFrame, near: Near) -> DataFrame:
         for wide in batches:
             for half in blocks([wide], "text_a"):
                 for part in blocks([half], "text_b"):
-                    key, row = (np.concatenate(x) for x in zip(*(shingle_sets(part[c], near.width) for c in ("text_a", "text_b"))))
-                    order = np.lexsort((key, row))
-                    same = (np.diff(key[order]) == 0) & (np.diff(row[order]) == 0)
-                    both = np.bincount(row[order][1:][same], minlength=part.num_rows)
+                    tagged = np.sort(np.concatenate([_tagged_shingles(part[c], near.width) for c in ("text_a", "text_b")]))
+                    row = (tagged >> np.uint64(64 - ROW_BITS)).astype(np.int64)
+                    both = np.bincount(row[1:][np.diff(tagged) == 0], minlength=part.num_rows)
                     either = np.bincount(row, minlength=part.num_rows) - both
                     columns = [part["a"], part["b"], pa.array(1 - both / either), pa.array(100 * both >= near.percent * either)]
                     yield pa.record_batch(columns, ["a", "b", "distance", "linked"])
@@ -158,6 +157,12 @@ def _compared(pairs: DataFrame, texts: DataFrame, near: Near) -> DataFrame:
     return both.mapInArrow(run, "a long, b long, distance double, linked boolean")
 
 
+def _apart(members: DataFrame) -> DataFrame:
+    """Members of the signatures that several components share."""
+    ends = members.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(ends.where("low < high").select("signature"), "signature")
+
+
 def near_duplicates(docs: DataFrame, near: Near = Near()) -> DataFrame:
     """Groups of documents connected by links: doc_id, n_shingles and component_id.
 
@@ -181,29 +186,29 @@ def near_duplicates(docs: DataFrame, near: Near = Near()) -> DataFrame:
     # Each set leaves out its most common signatures, as many as it can spare.
     rank = F.row_number().over(Window.partitionBy("set", "more").orderBy(F.desc("n"), "signature"))
     rare = members.withColumn("rank", rank).where(F.col("rank") > F.col("more") % (1 << 32)).select("signature", "set")
-    heads = rare.groupBy("signature").agg(F.min("set").alias("head"), F.max("set").alias("last")).where("head < last").drop("last")
-    rare = keep(rare.join(heads, "signature"), "rare")
+    # Sets amid many similar ones hold more common signatures than those at the edges.
+    scores = members.groupBy("set").agg(F.sum("n").alias("score"))
+    rare = keep(_apart(rare.withColumn("component", F.col("set"))).drop("component").join(scores, "set"), "rare")
 
     one_each = sets.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     wanted = one_each.join(rare.select("set").distinct(), "set", "left_semi")
     texts = keep(docs.join(wanted, "doc_id").dropDuplicates(["set"]), "texts")
 
-    # First each set is compared with the one that heads most of its signatures; most links show.
-    votes = rare.where("set != head").groupBy("set", "head").count()
-    best = votes.groupBy("set").agg(F.max_by("head", F.struct("count", "head")).alias("head"))
-    first = keep(_compared(best.select(F.col("set").alias("a"), F.col("head").alias("b")), texts, near), "first")
-    links = first.where("linked").select("a", "b")
-    known = keep(components(links), "known")
+    # The most central set heads each signature, and each set is compared with the head of most of
+    # its signatures. That connects most groups, however large, with one pair for each set.
+    heads = rare.groupBy("signature").agg(F.max_by("set", F.struct("score", "set")).alias("head"))
+    votes = rare.join(heads, "signature").where("set != head").groupBy("set", "head").count()
+    best = votes.groupBy("set").agg(F.max_by("head", F.struct("count", "head")).alias("head")).toDF("a", "b")
+    first = keep(_compared(best, texts, near), "first")
+    known = keep(components(first.where("linked").select("a", "b")), "known")
+    joined = rare.join(known.withColumnRenamed("node", "set"), "set", "left")
+    apart = _apart(joined.select("signature", "set", F.coalesce("component", "set").alias("component")))
 
     # Then all sets that share a signature and aren't connected yet, but for those that can't be
     # similar: by their sizes, or as their distances to the same third set differ too much.
     sizes = sets.where("set is not null").groupBy("set").agg(F.first("n_shingles").alias("size"))
-    facts = rare.select("set").distinct().join(sizes, "set").join(known.withColumnRenamed("node", "set"), "set", "left")
-    facts = facts.join(first.select(F.col("a").alias("set"), F.col("b").alias("head"), "distance"), "set", "left")
-    facts = facts.withColumn("component", F.coalesce("component", "set"))
-    apart = rare.select("signature", "set").join(facts, "set")
-    mixed = apart.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = keep(apart.join(mixed.select("signature"), "signature"), "apart")
+    distances = first.select(F.col("a").alias("set"), F.col("b").alias("head"), "distance")
+    apart = keep(apart.join(sizes, "set").join(distances, "set", "left"), "apart")
     a, b = apart.alias("a"), apart.alias("b")
     possible = (
         (F.col("a.component") < F.col("b.component"))

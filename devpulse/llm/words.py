@@ -15,6 +15,7 @@ import pyarrow as pa
 
 # Texts are hashed in blocks of about this many bytes, which bounds a task's memory.
 BLOCK_BYTES = 2 << 20
+ROW_BITS = 12  # and at most 2**12 rows, so that a row's number fits beside a hash
 
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93  # odd, so invertible modulo 2**64
 _IS_SPACE = np.zeros(256, bool)
@@ -119,12 +120,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_blocks(texts: pa.Array) -> list[slice]:
-    """Row ranges that hold about ``BLOCK_BYTES`` of text each, one row at least."""
+    """Row ranges that hold about ``BLOCK_BYTES`` of text each, one row at least and 4,096 at most."""
     ends = text_bytes(texts)[0][1:]
     cuts = [0]
     while cuts[-1] < len(texts):
         done = ends[cuts[-1] - 1] if cuts[-1] else 0
-        cuts.append(max(cuts[-1] + 1, int(np.searchsorted(ends, done + BLOCK_BYTES, side="right"))))
+        full = int(np.searchsorted(ends, done + BLOCK_BYTES, side="right"))
+        cuts.append(min(max(cuts[-1] + 1, full), cuts[-1] + (1 << ROW_BITS)))
     return [slice(a, b) for a, b in zip(cuts, cuts[1:])]
 
 

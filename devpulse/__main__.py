@@ -8,8 +8,8 @@
 
 ``--tables`` is a folder of ``<table>.parquet`` (the stored tables, ``landed_files`` and
 ``bot_patterns``); ``--landing`` reads archive files from a landing folder instead of
-``landed_files``. Without ``--out`` a question prints up to ``--show`` rows; with it the whole
-result is written as Parquet. Run it with ``spark-submit`` to use a cluster; the session must
+``landed_files``. Without ``--out`` a question prints its rows as JSON lines; with it they are
+written as Parquet. Run it with ``spark-submit`` to use a cluster; the session must
 name a shared ``spark.checkpoint.dir``.
 """
 

@@ -45,11 +45,6 @@ def absent_events(stored: DataFrame, new: DataFrame, new_rows: int | None = None
     return without_stored(new.select(*EVENT_COLUMNS), stored.select("event_id"), ["event_id"], new_rows)
 
 
-def merge_events(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Every stored event unchanged plus each new event whose id is not stored."""
-    return stored.select(*EVENT_COLUMNS).unionByName(absent_events(stored, new))
-
-
 def absent_commits(
     stored: DataFrame, new: DataFrame, keep_position: bool = False, new_rows: int | None = None
 ) -> DataFrame:
@@ -83,26 +78,11 @@ def absent_commits(
     return with_sha.select(*columns).unionByName(without_sha.select(*columns))
 
 
-def merge_commits(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Every stored commit unchanged plus the absent new ones (push_commits columns)."""
-    return stored.select(*COMMIT_COLUMNS).unionByName(absent_commits(stored, new))
-
-
 def absent_contributions(stored: DataFrame, new: DataFrame, new_rows: int | None = None) -> DataFrame:
     key = list(CONTRIBUTION_KEY)
     return without_stored(new.select(*CONTRIBUTION_COLUMNS), stored.select(*key), key, new_rows)
 
 
-def merge_contributions(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored edges unchanged (first contribution kept) plus edges with a new key."""
-    return stored.select(*CONTRIBUTION_COLUMNS).unionByName(absent_contributions(stored, new))
-
-
 def absent_funnel(stored: DataFrame, new: DataFrame, new_rows: int | None = None) -> DataFrame:
     key = list(FUNNEL_KEY)
     return without_stored(new.select(*FUNNEL_COLUMNS), stored.select(*key), key, new_rows)
-
-
-def merge_funnel(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored funnel rows unchanged plus rows with a new funnel key."""
-    return stored.select(*FUNNEL_COLUMNS).unionByName(absent_funnel(stored, new))

@@ -29,7 +29,7 @@ from devpulse.functions.json import (
     truthy,
     vget,
 )
-from devpulse.schemas import EVENT_COLUMNS, FUNNEL_EVENT_TYPES, KNOWN_EVENT_TYPES
+from devpulse.schemas import FUNNEL_EVENT_TYPES, KNOWN_EVENT_TYPES
 
 
 def payload_col() -> Column:
@@ -250,11 +250,6 @@ def normalize_events(
     )
 
 
-def event_rows(normalized: DataFrame) -> DataFrame:
-    """The stored event columns of :func:`normalize_events`, without lineage."""
-    return normalized.select(*EVENT_COLUMNS)
-
-
 def extract_push_commits(valid: DataFrame, rules: Iterable[EventRule] | None = None) -> DataFrame:
     """One row per commit object of every non-fallen push, every parsed copy included.
 

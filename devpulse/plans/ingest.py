@@ -185,16 +185,3 @@ def ingest_files(
     lk.remove_own_path(spark, lines_path)
     lk.remove_own_path(spark, audit_path)
     return key
-
-
-def ingest_until_done(
-    lake: Lake,
-    landed: DataFrame,
-    bot_patterns: Sequence[str],
-    start: str | None = WINDOW_START,
-    end: str | None = WINDOW_END,
-    rules: Iterable[EventRule] | None = None,
-) -> list[str]:
-    """Ingest every pending file of the window in one batch (a rerun finds nothing to do)."""
-    key = ingest_files(lake, landed, bot_patterns, start, end, rules)
-    return [key] if key else []

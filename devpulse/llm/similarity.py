@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import floor
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -25,6 +26,8 @@ from devpulse.llm.steps import stored
 from devpulse.llm.words import ROW_BITS, blocks, mix, split_words
 from devpulse.session import work_dir
 
+SKETCH_WORDS = 8
+
 
 @dataclass(frozen=True)
 class Near:
@@ -78,16 +81,37 @@ def _set_ids(key: np.ndarray, text: np.ndarray, rows: int) -> np.ndarray:
     return ids.view(np.int64)
 
 
+def _sketches(key: np.ndarray, text: np.ndarray, rows: int) -> np.ndarray:
+    """A row of ``SKETCH_WORDS`` 64-bit numbers for each text's set.
+
+    Each element flips one bit. So the sketches of two sets differ in no more bits than the sets
+    do in elements.
+    """
+    bits = 64 * SKETCH_WORDS
+    bit = (mix(key ^ np.uint64(0x94D049BB133111EB)) % np.uint64(bits)).astype(np.int64)
+    odd = (np.bincount(text * bits + bit, minlength=rows * bits) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64).reshape(rows, SKETCH_WORDS)
+
+
 def _sets(docs: DataFrame, near: Near) -> DataFrame:
-    """Set size and set id of each document; the id is null for an empty set."""
+    """Set size, set id and sketch of each document; the id is null for an empty set."""
+    words = [f"sketch_{i}" for i in range(SKETCH_WORDS)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches):
             key, text = shingle_sets(part["text"], near.width)
             sizes = np.bincount(text, minlength=part.num_rows)
             ids = pa.array(_set_ids(key, text, part.num_rows), mask=sizes == 0)
-            yield pa.record_batch([part["doc_id"], pa.array(sizes), ids], ["doc_id", "n_shingles", "set"])
+            sketches = [pa.array(word) for word in _sketches(key, text, part.num_rows).T]
+            yield pa.record_batch([part["doc_id"], pa.array(sizes), ids, *sketches], ["doc_id", "n_shingles", "set", *words])
+
+    return docs.mapInArrow(run, ", ".join(f"{name} long" for name in ("doc_id", "n_shingles", "set", *words)))
+
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set long")
+def _sketches_fit(a: str, b: str, near: Near) -> Column:
+    """False only for sets that differ in more elements than linked ones may."""
+    apart = reduce(add, (F.bit_count(F.col(f"{a}.sketch_{i}").bitwiseXOR(F.col(f"{b}.sketch_{i}"))) for i in range(SKETCH_WORDS)))
+    return (100 + near.percent) * apart <= (100 - near.percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
 def _signatures(docs: DataFrame, near: Near) -> DataFrame:
@@ -205,14 +229,16 @@ def near_duplicates(docs: DataFrame, near: Near = Near()) -> DataFrame:
     apart = _apart(joined.select("signature", "set", F.coalesce("component", "set").alias("component")))
 
     # Then all sets that share a signature and aren't connected yet, but for those that can't be
-    # similar: by their sizes, or as their distances to the same third set differ too much.
-    sizes = sets.where("set is not null").groupBy("set").agg(F.first("n_shingles").alias("size"))
+    # similar: by their sizes or sketches, or as their distances to the same third set differ too much.
+    sketch = [F.first(name).alias(name) for name in sets.columns if name.startswith("sketch_")]
+    sizes = sets.where("set is not null").groupBy("set").agg(F.first("n_shingles").alias("size"), *sketch)
     distances = first.select(F.col("a").alias("set"), F.col("b").alias("head"), "distance")
     apart = keep(apart.join(sizes, "set").join(distances, "set", "left"), "apart")
     a, b = apart.alias("a"), apart.alias("b")
     possible = (
         (F.col("a.component") < F.col("b.component"))
         & (100 * F.least("a.size", "b.size") >= near.percent * F.greatest("a.size", "b.size"))
+        & _sketches_fit("a", "b", near)
         & ~F.coalesce((F.col("a.head") == F.col("b.set")) | (F.col("b.head") == F.col("a.set")), F.lit(False))
         & ~F.coalesce(
             (F.col("a.head") == F.col("b.head"))

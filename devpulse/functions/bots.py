@@ -7,17 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Patterns are a small fixed setting; loading more than this many means the table is not one.
-MAX_PATTERNS = 10_000
-
 
 def load_bot_patterns(patterns: DataFrame) -> list[str]:
-    """Read the ``pattern`` column of a bot-pattern setting table (bounded, de-duplicated)."""
+    """Read the ``pattern`` column of a bot-pattern setting table, without nulls and repeats."""
     rows = patterns.select("pattern").where(F.col("pattern").isNotNull()).distinct()
-    values = [r["pattern"] for r in rows.limit(MAX_PATTERNS + 1).collect()]
-    if len(values) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} bot patterns; this is not a settings table")
-    return sorted(values)
+    return sorted(r["pattern"] for r in rows.collect())
 
 
 def bot_flag(login: Column, patterns: Sequence[str]) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.schemas import (
@@ -78,16 +78,38 @@ def dedup_funnel(funnel: DataFrame) -> DataFrame:
     )
 
 
+# A JSON string, a number, or whatever stands between them.
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'
+
+
+def same_numbers(json: Column) -> Column:
+    """JSON text with every number spelt by its value, so that ``1``, ``1.0`` and ``1e0`` agree.
+
+    A number becomes its decimal and its double: the first tells long integers apart, the second
+    very large and very small values.
+    """
+    def respelt(token: Column) -> Column:
+        double = token.try_cast("double") + F.lit(0.0)  # no negative zero
+        value = F.concat_ws("/", token.try_cast("decimal(38,10)").cast("string"), double.cast("string"))
+        return F.when(token.rlike("^-?[0-9]"), value).otherwise(token)
+
+    return F.array_join(F.transform(F.regexp_extract_all(json, F.lit(_JSON_TOKEN), F.lit(0)), respelt), "")
+
+
 def conflicting_duplicates(normalized: DataFrame) -> DataFrame:
     """Event ids delivered more than once with differing content, and which copy won.
 
     ``raw_payload`` is canonical JSON of the parsed payload (keys sorted), so key order and
-    spacing never make two copies differ. Columns ``event_id, copies, versions, winner_path,
-    winner_line_no``.
+    spacing never make two copies differ; nor does the spelling of numbers. Only ids that arrived
+    more than once have their contents compared. Columns ``event_id, copies, versions,
+    winner_path, winner_line_no``.
     """
-    content = F.struct(*[c for c in EVENT_COLUMNS if c != "event_id"])
+    content = F.struct(*[
+        same_numbers(F.col(c)).alias(c) if c == "raw_payload" else F.col(c) for c in EVENT_COLUMNS if c != "event_id"
+    ])
     order_cols = [c for c in ARRIVAL_ORDER if c in normalized.columns]
-    stats = normalized.groupBy("event_id").agg(
+    repeated = normalized.groupBy("event_id").count().where("count > 1").select("event_id")
+    stats = normalized.join(repeated, "event_id", "left_semi").groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(content).alias("versions"),
         F.min_by(F.struct("path", "line_no"), F.struct(*order_cols)).alias("_winner"),

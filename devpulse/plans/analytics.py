@@ -566,14 +566,12 @@ def conversion_funnel(
     ).orderBy(F.desc("total_stars"), F.asc("repo_name"))
 
 
-def approx_distinct_stargazers(funnel: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct people who starred each repo id (HyperLogLog++ sketch per repo).
+def approx_distinct_stargazers(funnel: DataFrame, size_bits: int = 14) -> DataFrame:
+    """Approximate distinct people who starred each repo id.
 
-    Sketches merge map-side, so a hot repo costs one small sketch per task.
+    A sketch grows with its repo's stars, up to 2**size_bits slots, so the many small repos stay
+    cheap; 14 bits give a standard error under 1%. Sketches skip empty strings, but not their hash.
     """
-    return (
-        funnel.where(F.col("event_type") == "WatchEvent")
-        .groupBy("repo_id")
-        .agg(F.approx_count_distinct("actor_login", relative_error).cast("double")
-             .alias("approx_stargazers"))
-    )
+    sketch = F.hll_sketch_agg(F.xxhash64("actor_login"), size_bits)
+    stars = funnel.where(F.col("event_type") == "WatchEvent").groupBy("repo_id").agg(sketch.alias("sketch"))
+    return stars.select("repo_id", F.hll_sketch_estimate("sketch").cast("double").alias("approx_stargazers"))

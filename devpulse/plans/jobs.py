@@ -19,7 +19,7 @@ from devpulse.functions.bots import load_bot_patterns
 from devpulse.functions.json import as_string, vget
 from devpulse.operators import dedup, normalize, parse, quality
 from devpulse.operators.normalize import Edge, EventRule
-from devpulse.plans import analytics, reports
+from devpulse.plans import analytics, people, reports
 from devpulse.plans.ingest import ingest_files
 from devpulse.plans.stages import ArchiveStages
 from devpulse.schemas import EVENT_COLUMNS
@@ -444,6 +444,14 @@ def approx_distinct_stargazers(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_distinct_stargazers(_funnel(spark, root))
 
 
+def pull_request_lifecycles(spark: SparkSession, root: str) -> DataFrame:
+    return people.pull_request_lifecycles(_events(spark, root))
+
+
+def developer_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return people.developer_profiles(_events(spark, root), _contributions(spark, root))
+
+
 # The five analyst questions by name, each over the folder's stored tables.
 ANALYST_QUESTIONS = {
     "top_languages": top_languages,

@@ -9,7 +9,9 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from devpulse.operators.dedup import same_numbers
 from devpulse.plans import jobs
 from tests import brute_force as bf
 
@@ -57,6 +59,20 @@ def test_conflicting_duplicates(spark, case):
     assert got == expected
 
 
+def test_number_spelling_is_no_difference(spark):
+    """Payloads made up for the test; each group holds spellings of one value."""
+    groups = [
+        ['{"a":1}', '{"a":1e0}', '{"a":1.0}', '{"a":10E-1}'],
+        ['{"a":"1"}'], ['{"a":"1e0 \\" 1"}'], ['{"a":"1.0 \\" 1"}'],
+        ['{"a":9007199254740993}'], ['{"a":9007199254740992}'],
+        ['{"a":[0,true]}', '{"a":[-0.0,true]}'], ['{"a":1e300}', '{"a":10e299}'], ['{"a":1e-300}'],
+        ['{"a":"' + "long \\\\ " * 20_000 + '"}'],
+    ]
+    rows = [(i, text) for i, group in enumerate(groups) for text in group]
+    made = spark.createDataFrame(rows, "id int, json string").select("id", same_numbers(F.col("json")).alias("v"))
+    assert made.distinct().count() == len(groups) == made.select("v").distinct().count()
+
+
 def test_late_events(spark, case):
     root, want = case
     expected = {}

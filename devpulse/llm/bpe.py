@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import struct
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -65,6 +66,11 @@ class Vocabulary(dict):
         packed = self[run] = b"".join(map(self.encode_word, self.word.findall(plain)))
         return packed
 
+    def forget(self) -> None:
+        """Free what the encodings take up; the process may go on to other work."""
+        self.clear()
+        self.words.clear()
+
     def encode_word(self, word: str) -> bytes:
         packed = self.words.get(word)
         if packed is None:
@@ -117,7 +123,7 @@ class Vocabulary(dict):
 
 @lru_cache(maxsize=2)
 def _vocabulary(spec: str) -> Vocabulary:
-    """One for each Python process, with the words it has encoded."""
+    """One for each Python process."""
     return Vocabulary(spec)
 
 
@@ -133,7 +139,7 @@ class Codec:
         spec = self._spec
 
         @F.arrow_udf("array<int>")
-        def ids(texts: pa.Array) -> pa.Array:
+        def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             vocabulary = _vocabulary(spec.value)
 
             def block(part: pa.Array) -> pa.Array:
@@ -141,7 +147,11 @@ class Codec:
                 offsets = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed])))
                 return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(b"".join(packed), "<i4"))
 
-            return by_block(block, texts, pa.list_(pa.int32()))
+            try:
+                for texts in batches:
+                    yield by_block(block, texts, pa.list_(pa.int32()))
+            finally:
+                vocabulary.forget()
 
         return ids.asNondeterministic()(text)
 

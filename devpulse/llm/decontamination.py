@@ -1,7 +1,8 @@
 """Benchmark decontamination that sees through changed numbers, names and units.
 
 Texts are turned into templates: numbers, names and units become typed placeholders. Windows of
-template words are joined with those of the benchmark by hash. A question counts as found where
+template words are joined with those of the benchmark by hash. Whether a capital letter shows a name
+depends on the sentence, so each text has several templates. A question counts as found where
 the windows of one alignment cover enough of it and its placeholders are filled consistently:
 one value in the benchmark always stands for one value in the document.
 """
@@ -25,7 +26,14 @@ UNITS = (
     "gram grams kilogram kilograms pound pounds ounce ounces liter liters litre litres second seconds minute minutes hour hours "
     "day days week weeks month months year years dollar dollars euro euros cent cents degree degrees"
 ).split()
+# Common words that open sentences with a capital letter and aren't names.
+COMMON = (
+    "what who whom whose which when where why how if in on at by for from to of with as and or but so then than that this "
+    "these those the an there here he she it they we you his her its their our your my is are was were do does did has have "
+    "had can could should would after before during each every all some any no not"
+).split()
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (11, 13, 17))
+WITHIN, ANYWHERE, PLAIN = range(3)
 
 
 @dataclass(frozen=True)
@@ -43,16 +51,25 @@ class Match:
     broadcast_bytes: int = 32 << 20
 
 
-_UNIT_HASHES = np.sort(split_words(pa.array([" ".join(UNITS)])).hash)
+_UNIT_HASHES, _COMMON_HASHES = (np.sort(split_words(pa.array([" ".join(x)])).hash) for x in (UNITS, COMMON))
 _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
 _ENDS = np.isin(np.arange(256), list(b".!?:"))
+_BREAKS = np.isin(np.arange(256), list(b"\n\r"))
+
 
+def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which hashes are in a sorted array."""
+    if not len(known):
+        return np.zeros(len(hashes), bool)
+    return known[np.searchsorted(known, hashes).clip(0, len(known) - 1)] == hashes
 
-def templates(texts: pa.Array, names: bool = True) -> tuple[Words, Words, np.ndarray]:
-    """Words of the texts, their template, and which words are placeholders there.
 
-    A word with a digit is a number, a unit right after a number is a unit, and a word that starts
-    with a capital letter within a sentence is a name. Other words count lower-cased.
+def templates(texts: pa.Array) -> tuple[Words, dict[int, tuple[Words, np.ndarray]]]:
+    """Words of the texts, and each template with the words that are placeholders there.
+
+    A word with a digit is a number, and a unit right after a number is a unit. Names differ:
+    ``WITHIN`` takes words that start with a capital letter within a sentence, ``ANYWHERE`` all
+    that do, except common words, and ``PLAIN`` none. Other words count lower-cased.
     """
     cased, words = split_words(texts), split_words(pc.utf8_lower(texts))
     n = len(words.start)
@@ -60,58 +77,60 @@ def templates(texts: pa.Array, names: bool = True) -> tuple[Words, Words, np.nda
     number = digits[words.end] > digits[words.start]
     after = np.zeros(n, bool)
     after[1:] = number[:-1]
-    place = np.searchsorted(_UNIT_HASHES, words.hash).clip(0, len(_UNIT_HASHES) - 1)
-    unit = after & (_UNIT_HASHES[place] == words.hash)
+    unit = after & _among(words.hash, _UNIT_HASHES)
     initial, second = cased.data[cased.start], cased.data[np.minimum(cased.start + 1, cased.end - 1)]
     capital = (initial >= 65) & (initial <= 90) & (second > 90)  # words all in capitals aren't names
+    breaks = np.concatenate(([0], np.cumsum(_BREAKS[words.data])))
     starts = np.ones(n, bool)
-    starts[1:] = _ENDS[words.data[words.end[:-1] - 1]]
+    starts[1:] = _ENDS[words.data[words.end[:-1] - 1]] | (breaks[words.start[1:]] > breaks[words.end[:-1]])
     starts[words.first[:-1][np.diff(words.first) > 0]] = True
-    name = capital & ~starts & names
-    hashes = np.select([number, unit, name], [NUMBER, UNIT, NAME], words.hash)
-    return words, replace(words, hash=mix(hashes)), number | unit | name
-
+    names = {WITHIN: capital & ~starts, ANYWHERE: capital & ~_among(words.hash, _COMMON_HASHES), PLAIN: np.zeros(n, bool)}
+    made = {}
+    for kind, name in names.items():
+        hashes = np.select([number, unit, name], [NUMBER, UNIT, NAME], words.hash)
+        made[kind] = replace(words, hash=mix(hashes + np.uint64(kind))), number | unit | name
+    return words, made
 
-def _windows(ids: pa.Array, texts: pa.Array, widths: Sequence[int], whole: int, known: np.ndarray | None, names: bool) -> Iterator[pa.RecordBatch]:
-    """Template windows of each width with their placeholders' values; at least half are words.
 
-    The benchmark also gets windows in which names are plain words, since texts all in capitals
-    don't show which words are names.
+def _windows(ids: pa.Array, texts: pa.Array, widths: Sequence[int], whole: int, known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Windows of each template and width with their placeholders' values; at least half are words.
 
     ``whole`` is set for the benchmark: there, smaller widths count only for texts of that length.
     ``known`` are the only hashes wanted.
     """
-    words, template, slot = templates(texts, names)
-    lengths = np.diff(words.first)
-    slots = np.concatenate(([0], np.cumsum(slot)))
-    for width in widths:
-        begin, key = template.windows(width)
-        text = words.text[begin]
-        keep = 2 * (slots[begin + width] - slots[begin]) <= width
-        if whole:
-            keep &= (lengths[text] == width) | (width == whole)
-        if known is not None and len(known):
-            keep &= known[np.searchsorted(known, key).clip(0, len(known) - 1)] == key
-        elif known is not None:
-            keep[:] = False
-        begin, key, text = begin[keep], key[keep], text[keep]
-        for at in range(0, len(begin), 100_000):
-            part = slice(at, at + 100_000)
-            place = begin[part, None] + np.arange(width)
-            filled = slot[place]
-            offsets = np.concatenate(([0], np.cumsum(filled.sum(1))))
-            values = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), words.hash[place[filled]].view(np.int64))
-            columns = [ids.take(pa.array(text[part])), begin[part] - words.first[text[part]], key[part].view(np.int64), values]
-            yield pa.record_batch([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], ["id", "at", "key", "filled"])
+    words, made = templates(texts)
+    lengths, text_of = np.diff(words.first), words.text
+    for kind, (template, slot) in made.items():
+        slots = np.concatenate(([0], np.cumsum(slot)))
+        for width in widths:
+            begin, key = template.windows(width)
+            keep = 2 * (slots[begin + width] - slots[begin]) <= width
+            if whole:
+                keep &= (lengths[text_of[begin]] == width) | (width == whole)
+            if known is not None:
+                keep &= _among(key, known)
+            begin, key = begin[keep], key[keep]
+            for at in range(0, len(begin), 100_000):
+                part = slice(at, at + 100_000)
+                text, place = text_of[begin[part]], begin[part, None] + np.arange(width)
+                filled = slot[place]
+                offsets = np.concatenate(([0], np.cumsum(filled.sum(1))))
+                columns = {
+                    "id": ids.take(pa.array(text)),
+                    "at": pa.array(begin[part] - words.first[text]),
+                    "template": pa.array(np.full(len(text), kind, np.int32)),
+                    "key": pa.array(key[part].view(np.int64)),
+                    "filled": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), words.hash[place[filled]].view(np.int64)),
+                }
+                yield pa.record_batch(list(columns.values()), list(columns))
 
 
 def _all_windows(rows: DataFrame, widths: Sequence[int], whole: int = 0, known: np.ndarray | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches):
-            for names in (True, False) if whole else (True,):
-                yield from _windows(part["id"], part["text"], widths, whole, known, names)
+            yield from _windows(part["id"], part["text"], widths, whole, known)
 
-    return rows.mapInArrow(run, "id long, at long, key long, filled array<long>")
+    return rows.mapInArrow(run, "id long, at long, template int, key long, filled array<long>")
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, match: Match = Match()) -> DataFrame:
@@ -131,16 +150,16 @@ def find_items(docs: DataFrame, benchmark: DataFrame, match: Match = Match()) ->
     if size <= match.broadcast_bytes:
         known = np.array([r["key"] for r in wanted.select("key").distinct().collect()], np.int64).view(np.uint64)
         known.sort()
-    found = _all_windows(docs, widths, known=known).withColumnsRenamed({"id": "doc_id", "filled": "doc_filled"})
+    found = _all_windows(docs, widths, known=known).drop("template").withColumnsRenamed({"id": "doc_id", "filled": "doc_filled"})
     wanted = wanted.withColumnsRenamed({"id": "item_id", "at": "item_at", "filled": "item_filled"})
     sizes = wanted.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_item"))
     pairs = F.transform(
         F.arrays_zip("item_filled", "doc_filled"), lambda p: F.struct(p.item_filled.alias("item"), p.doc_filled.alias("doc"))
     )
-    # Windows of one alignment; its placeholders are at most as many as the item's words.
+    # Windows of one alignment and template; its placeholders are at most as many as the item's words.
     aligned = (
         found.join(wanted, "key")
-        .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+        .groupBy("doc_id", "item_id", "template", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(F.collect_set("item_at").alias("ats"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
         .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item"))))
     )

@@ -23,6 +23,18 @@ def test_items_in_documents(spark, match):
     assert sorted((r.doc_id, r.item_id) for r in find_items(docs, items, match).collect()) == [(1, 7), (2, 7), (5, 7), (6, 7)]
 
 
+def found(spark, docs, items):
+    rows = find_items(table(spark, list(enumerate(docs))), table(spark, list(enumerate(items)), "item_id")).collect()
+    return sorted((r.doc_id, r.item_id) for r in rows)
+
+
+def test_names_that_open_sentences_and_lines(spark):
+    story = "Tom has 3 apples. Tom buys 4 more apples. Tom eats 2 apples. How many apples are left?"
+    short = "What is the capital of France?"
+    docs = [story.replace("Tom", "Anna"), f"Question 12\n{short}", f"(b) {short}", "Paris is the capital of Italy.", f"so {short.lower()}"]
+    assert found(spark, docs, [story, short]) == [(0, 0), (1, 1), (2, 1), (4, 1)]
+
+
 def test_empty_tables(spark):
     none, one = table(spark, []), table(spark, [(1, ITEM)])
     assert find_items(one, none.withColumnRenamed("doc_id", "item_id")).count() == 0

@@ -33,14 +33,16 @@ COMMON = (
     "had can could should would after before during each every all some any no not"
 ).split()
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (11, 13, 17))
-WITHIN, ANYWHERE, PLAIN = range(3)
+WITHIN, ANYWHERE, PLAIN, EXACT = range(4)
+Kinds = Sequence[tuple[int, int]]  # templates and the widths of their windows
 
 
 @dataclass(frozen=True)
 class Match:
     """Windows of ``width`` template words; ``share`` of an item's windows must be found.
 
-    An item with fewer words than a window is one window by itself, if it has ``least`` words.
+    An item with fewer words than a window is one window by itself. Items of fewer than ``least``
+    words, and those that are nearly all placeholders, must have the same words in the document.
     Benchmarks of up to ``broadcast_bytes`` of text are sent to every task; larger ones are
     joined by shuffling.
     """
@@ -69,7 +71,7 @@ def templates(texts: pa.Array) -> tuple[Words, dict[int, tuple[Words, np.ndarray
 
     A word with a digit is a number, and a unit right after a number is a unit. Names differ:
     ``WITHIN`` takes words that start with a capital letter within a sentence, ``ANYWHERE`` all
-    that do, except common words, and ``PLAIN`` none. Other words count lower-cased.
+    that do, except common words, and ``PLAIN`` none. ``EXACT`` has no placeholders at all. Other words count lower-cased.
     """
     cased, words = split_words(texts), split_words(pc.utf8_lower(texts))
     n = len(words.start)
@@ -89,68 +91,79 @@ def templates(texts: pa.Array) -> tuple[Words, dict[int, tuple[Words, np.ndarray
     for kind, name in names.items():
         hashes = np.select([number, unit, name], [NUMBER, UNIT, NAME], words.hash)
         made[kind] = replace(words, hash=mix(hashes + np.uint64(kind))), number | unit | name
+    made[EXACT] = replace(words, hash=mix(words.hash + np.uint64(EXACT))), np.zeros(n, bool)
     return words, made
 
 
-def _windows(ids: pa.Array, texts: pa.Array, widths: Sequence[int], whole: int, known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _windows(ids: pa.Array, texts: pa.Array, match: Match, kinds: Kinds | None, known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Windows of each template and width with their placeholders' values; at least half are words.
 
-    ``whole`` is set for the benchmark: there, smaller widths count only for texts of that length.
-    ``known`` are the only hashes wanted.
+    Without ``kinds`` the texts are the benchmark's: each has windows of one width, and exact ones
+    only if it has no others. ``known`` are the only hashes wanted.
     """
     words, made = templates(texts)
-    lengths, text_of = np.diff(words.first), words.text
-    for kind, (template, slot) in made.items():
-        slots = np.concatenate(([0], np.cumsum(slot)))
-        for width in widths:
-            begin, key = template.windows(width)
-            keep = 2 * (slots[begin + width] - slots[begin]) <= width
-            if whole:
-                keep &= (lengths[text_of[begin]] == width) | (width == whole)
-            if known is not None:
-                keep &= _among(key, known)
-            begin, key = begin[keep], key[keep]
-            for at in range(0, len(begin), 100_000):
-                part = slice(at, at + 100_000)
-                text, place = text_of[begin[part]], begin[part, None] + np.arange(width)
-                filled = slot[place]
-                offsets = np.concatenate(([0], np.cumsum(filled.sum(1))))
-                columns = {
-                    "id": ids.take(pa.array(text)),
-                    "at": pa.array(begin[part] - words.first[text]),
-                    "template": pa.array(np.full(len(text), kind, np.int32)),
-                    "key": pa.array(key[part].view(np.int64)),
-                    "filled": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), words.hash[place[filled]].view(np.int64)),
-                }
-                yield pa.record_batch(list(columns.values()), list(columns))
-
-
-def _all_windows(rows: DataFrame, widths: Sequence[int], whole: int = 0, known: np.ndarray | None = None) -> DataFrame:
+    text_of, counts = words.text, {kind: np.concatenate(([0], np.cumsum(slot))) for kind, (_, slot) in made.items()}
+    items = kinds is None
+    if items:
+        # The plain template has the fewest placeholders, so its windows are all that a text has.
+        lengths = np.diff(words.first)
+        size = np.minimum(lengths, match.width)
+        begin = np.arange(len(text_of))
+        begin = begin[begin + size[text_of] <= words.first[text_of + 1]]
+        text = text_of[begin]
+        usual = (lengths[text] >= match.least) & (2 * (counts[PLAIN][begin + size[text]] - counts[PLAIN][begin]) <= size[text])
+        exact = np.bincount(text[usual], minlength=len(lengths)) == 0
+        kinds = [(kind, width) for kind in made for width in range(1, match.width + 1)]
+    for kind, width in kinds:
+        (template, slot), slots = made[kind], counts[kind]
+        begin, key = template.windows(width)
+        keep = 2 * (slots[begin + width] - slots[begin]) <= width
+        if items:
+            keep &= (size[text_of[begin]] == width) & (exact[text_of[begin]] == (kind == EXACT))
+        if known is not None:
+            keep &= _among(key, known)
+        begin, key = begin[keep], key[keep]
+        for at in range(0, len(begin), 100_000):
+            part = slice(at, at + 100_000)
+            text, place = text_of[begin[part]], begin[part, None] + np.arange(width)
+            filled = slot[place]
+            offsets = np.concatenate(([0], np.cumsum(filled.sum(1))))
+            columns = {
+                "id": ids.take(pa.array(text)),
+                "at": pa.array(begin[part] - words.first[text]),
+                "template": pa.array(np.full(len(text), kind, np.int32)),
+                "width": pa.array(np.full(len(text), width, np.int32)),
+                "key": pa.array(key[part].view(np.int64)),
+                "filled": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), words.hash[place[filled]].view(np.int64)),
+            }
+            yield pa.record_batch(list(columns.values()), list(columns))
+
+
+def _all_windows(rows: DataFrame, match: Match, kinds: Kinds | None = None, known: np.ndarray | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches):
-            yield from _windows(part["id"], part["text"], widths, whole, known)
+            yield from _windows(part["id"], part["text"], match, kinds, known)
 
-    return rows.mapInArrow(run, "id long, at long, template int, key long, filled array<long>")
+    return rows.mapInArrow(run, "id long, at long, template int, width int, key long, filled array<long>")
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, match: Match = Match()) -> DataFrame:
     """Benchmark items that documents hold: doc_id, item_id, and the item's windows found and in all.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns aren't read, and
-    rows without an id or text hold nothing. Documents without an item have no row. Items of fewer
-    than ``least`` words can't be told from chance and are never found. Repeated rows of an id
-    give one row.
+    rows without an id or text hold nothing. Documents without an item have no row, and repeated rows
+    of an id give one row.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropna()
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").dropna().distinct()
-    widths = range(match.least, match.width + 1)
-    wanted = _all_windows(items, widths, match.width)
+    wanted = _all_windows(items, match)
+    kinds = [(r.template, r.width) for r in wanted.select("template", "width").distinct().collect()]
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     known = None
     if size <= match.broadcast_bytes:
         known = np.array([r["key"] for r in wanted.select("key").distinct().collect()], np.int64).view(np.uint64)
         known.sort()
-    found = _all_windows(docs, widths, known=known).drop("template").withColumnsRenamed({"id": "doc_id", "filled": "doc_filled"})
+    found = _all_windows(docs, match, kinds, known).drop("template", "width").withColumnsRenamed({"id": "doc_id", "filled": "doc_filled"})
     wanted = wanted.withColumnsRenamed({"id": "item_id", "at": "item_at", "filled": "item_filled"})
     sizes = wanted.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_item"))
     pairs = F.transform(

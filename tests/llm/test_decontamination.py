@@ -35,6 +35,12 @@ def test_names_that_open_sentences_and_lines(spark):
     assert found(spark, docs, [story, short]) == [(0, 0), (1, 1), (2, 1), (4, 1)]
 
 
+def test_short_items_and_series_word_for_word(spark):
+    items = ["Sort 9 3 7 1 8 2 5", "Who wrote Moby Dick?", "4 8 15 16 23", "Anna Bob Carl Dora Eve Finn Gus"]
+    docs = [f"Before it. {item} And after." for item in items] + ["Sort 9 3 6 2 8 2 5", "Who wrote Jane Eyre?", "4 8 15 17 23"]
+    assert found(spark, docs, items) == [(0, 0), (1, 1), (2, 2), (3, 3)]
+
+
 def test_empty_tables(spark):
     none, one = table(spark, []), table(spark, [(1, ITEM)])
     assert find_items(one, none.withColumnRenamed("doc_id", "item_id")).count() == 0

@@ -41,6 +41,9 @@ Kinds = Sequence[tuple[int, int]]  # templates and the widths of their windows
 class Match:
     """Windows of ``width`` template words; ``share`` of an item's windows must be found.
 
+    A passage of ``run`` words is enough too, however long the item: that many words hold
+    ``run - width + 1`` windows, which must follow one another in both texts.
+
     An item with fewer words than a window is one window by itself. Items of fewer than ``least``
     words, and those that are nearly all placeholders, must have the same words in the document.
     Benchmarks of up to ``broadcast_bytes`` of text are sent to every task; larger ones are
@@ -49,6 +52,7 @@ class Match:
 
     width: int = 6
     share: float = 0.5
+    run: int = 13
     least: int = 5
     broadcast_bytes: int = 32 << 20
 
@@ -98,12 +102,12 @@ def templates(texts: pa.Array) -> tuple[Words, dict[int, tuple[Words, np.ndarray
 def _windows(ids: pa.Array, texts: pa.Array, match: Match, kinds: Kinds | None, known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Windows of each template and width with their placeholders' values; at least half are words.
 
-    Without ``kinds`` the texts are the benchmark's: each has windows of one width, and exact ones
-    only if it has no others. ``known`` are the only hashes wanted.
+    Without ``kinds`` the texts are the benchmark's: each has windows of one width, numbered in
+    order (``nth``), and exact ones only if it has no others. ``known`` are the only hashes wanted.
     """
     words, made = templates(texts)
     text_of, counts = words.text, {kind: np.concatenate(([0], np.cumsum(slot))) for kind, (_, slot) in made.items()}
-    items = kinds is None
+    items, nth = kinds is None, np.zeros(len(text_of) + 1, np.int64)
     if items:
         # The plain template has the fewest placeholders, so its windows are all that a text has.
         lengths = np.diff(words.first)
@@ -113,6 +117,8 @@ def _windows(ids: pa.Array, texts: pa.Array, match: Match, kinds: Kinds | None,
         text = text_of[begin]
         usual = (lengths[text] >= match.least) & (2 * (counts[PLAIN][begin + size[text]] - counts[PLAIN][begin]) <= size[text])
         exact = np.bincount(text[usual], minlength=len(lengths)) == 0
+        nth[begin[usual | exact[text]] + 1] = 1
+        nth = np.cumsum(nth)
         kinds = [(kind, width) for kind in made for width in range(1, match.width + 1)]
     for kind, width in kinds:
         (template, slot), slots = made[kind], counts[kind]
@@ -131,6 +137,7 @@ def _windows(ids: pa.Array, texts: pa.Array, match: Match, kinds: Kinds | None,
             columns = {
                 "id": ids.take(pa.array(text)),
                 "at": pa.array(begin[part] - words.first[text]),
+                "nth": pa.array(nth[begin[part]] - nth[words.first[text]]),
                 "template": pa.array(np.full(len(text), kind, np.int32)),
                 "width": pa.array(np.full(len(text), width, np.int32)),
                 "key": pa.array(key[part].view(np.int64)),
@@ -144,7 +151,7 @@ def _all_windows(rows: DataFrame, match: Match, kinds: Kinds | None = None, know
         for part in blocks(batches):
             yield from _windows(part["id"], part["text"], match, kinds, known)
 
-    return rows.mapInArrow(run, "id long, at long, template int, width int, key long, filled array<long>")
+    return rows.mapInArrow(run, "id long, at long, nth long, template int, width int, key long, filled array<long>")
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, match: Match = Match()) -> DataFrame:
@@ -163,9 +170,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, match: Match = Match()) ->
     if size <= match.broadcast_bytes:
         known = np.array([r["key"] for r in wanted.select("key").distinct().collect()], np.int64).view(np.uint64)
         known.sort()
-    found = _all_windows(docs, match, kinds, known).drop("template", "width").withColumnsRenamed({"id": "doc_id", "filled": "doc_filled"})
+    found = _all_windows(docs, match, kinds, known).drop("nth", "template", "width").withColumnsRenamed({"id": "doc_id", "filled": "doc_filled"})
     wanted = wanted.withColumnsRenamed({"id": "item_id", "at": "item_at", "filled": "item_filled"})
-    sizes = wanted.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_item"))
+    sizes = wanted.groupBy("item_id").agg(F.count_distinct("nth").alias("n_item"))
     pairs = F.transform(
         F.arrays_zip("item_filled", "doc_filled"), lambda p: F.struct(p.item_filled.alias("item"), p.doc_filled.alias("doc"))
     )
@@ -173,13 +180,17 @@ def find_items(docs: DataFrame, benchmark: DataFrame, match: Match = Match()) ->
     aligned = (
         found.join(wanted, "key")
         .groupBy("doc_id", "item_id", "template", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.collect_set("item_at").alias("ats"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+        .agg(F.sort_array(F.collect_set("nth")).alias("nths"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
         .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item"))))
     )
-    counts = aligned.select("doc_id", "item_id", F.explode("ats").alias("item_at")).distinct().groupBy("doc_id", "item_id")
+    steps = match.run - match.width
+    ahead = F.slice("nths", F.lit(steps + 1), F.size("nths"))
+    run = F.array_contains(F.zip_with("nths", ahead, lambda a, b: F.coalesce(b - a == steps, F.lit(False))), True)
+    places = aligned.select("doc_id", "item_id", run.alias("run"), F.explode("nths").alias("nth"))
+    counts = places.groupBy("doc_id", "item_id", "nth").agg(F.max("run").alias("run")).groupBy("doc_id", "item_id")
     return (
-        counts.agg(F.count("*").alias("n_found"))
+        counts.agg(F.count("*").alias("n_found"), F.max("run").alias("run"))
         .join(sizes, "item_id")
-        .where(F.col("n_found") >= match.share * F.col("n_item"))
+        .where(F.col("run") | (F.col("n_found") >= match.share * F.col("n_item")))
         .select("doc_id", "item_id", "n_found", "n_item")
     )

@@ -41,6 +41,12 @@ def test_short_items_and_series_word_for_word(spark):
     assert found(spark, docs, items) == [(0, 0), (1, 1), (2, 2), (3, 3)]
 
 
+def test_passage_of_a_long_item(spark):
+    item = [f"{a}{b}" for a in "bdfgklmnprstvz" for b in "aeiou bo du ki lo me na po ra su te vi wa ze".split()]
+    docs = [" ".join(["x", *item[20:20 + n], "y"]) for n in (140, 13, 12)]
+    assert found(spark, docs, [" ".join(item)]) == [(0, 0), (1, 0)]
+
+
 def test_empty_tables(spark):
     none, one = table(spark, []), table(spark, [(1, ITEM)])
     assert find_items(one, none.withColumnRenamed("doc_id", "item_id")).count() == 0

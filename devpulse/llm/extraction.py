@@ -31,7 +31,9 @@ INLINE = frozenset(
     "samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style head title template noscript iframe object svg select textarea button".split())
+HIDDEN = frozenset("script style title template noscript iframe object svg select textarea button".split())
+# What may stand in a page's head besides hidden elements; anything else ends the head.
+HEAD = frozenset("html head base basefont bgsound link meta".split())
 # Open elements that a start tag ends when it finds them above itself.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 # Words in class and id that tell what an element is for.
@@ -66,12 +68,16 @@ class _Tree(HTMLParser):
         self.nodes = [Node(-1, ["tag=#page"])]
         self.open: list[tuple[str, int]] = [("#page", 0)]
         self.hidden: str | None = None
+        self.in_head = False
         self.pieces: list[str] = []
         self.linked, self.in_link = 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden:
             return
+        self.in_head = tag == "head" or self.in_head and tag in HEAD | HIDDEN
+        if self.in_head and tag in HEAD:
+            return
         if tag in HIDDEN:
             self.hidden = tag
             return
@@ -95,6 +101,8 @@ class _Tree(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
             self.hidden = None if tag == self.hidden else self.hidden
+        elif self.in_head:
+            self.in_head = tag != "head"
         elif tag in INLINE:
             self.in_link -= tag == "a" and self.in_link > 0
         else:
@@ -107,6 +115,7 @@ class _Tree(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
+            self.in_head = self.in_head and data.isspace()
             self.pieces.append(data)
             self.linked += len(data) if self.in_link else 0
 

@@ -20,6 +20,13 @@ def test_blocks_of_another_page(spark):
     assert text == "Kites & wind\n\nFly them high.\n\nWind matters most. So wait for it."
 
 
+def test_head_without_end_tag():
+    nodes = page_tree(PAGE)
+    for start in ("<body>", ""):
+        page = PAGE.replace("</head><body>", f"<meta charset=utf-8><noscript><img src=x></noscript>{start}")
+        assert [n.text for n in page_tree(page) if n.text] == [n.text for n in nodes if n.text]
+
+
 def test_each_labelled_page_from_the_others():
     right = total = 0
     for i, page in enumerate(LABELLED_PAGES):

@@ -9,7 +9,7 @@ passed up and down the tree give every block's probability of being main text.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -34,8 +34,17 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset("script style title template noscript iframe object svg select textarea button".split())
 # What may stand in a page's head besides hidden elements; anything else ends the head.
 HEAD = frozenset("html head base basefont bgsound link meta".split())
-# Open elements that a start tag ends when it finds them above itself.
-CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+# Open elements that a start tag ends with all inside them, and those that it doesn't reach out of.
+_CELLS, _ROWS = {"td", "th"}, {"tr", "td", "th", "caption", "colgroup"}
+_GROUPS = {"thead", "tbody", "tfoot"}
+_PARTS = {"table", "td", "th", "article", "aside", "section", "nav", "main", "blockquote", "form", "fieldset", "figure", "details"}
+CLOSES = {
+    "li": ({"li"}, _PARTS | {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, _PARTS | {"dl"})),
+    **dict.fromkeys(("td", "th"), (_CELLS, {"tr", "table"})),
+    "tr": (_ROWS, _GROUPS | {"table"}),
+    **dict.fromkeys(_GROUPS, (_ROWS | _GROUPS, {"table"})),
+}
 # Words in class and id that tell what an element is for.
 HINTS = {
     "advert": "ad ads advert advertisement banner promo sponsor sponsored",
@@ -67,6 +76,7 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node(-1, ["tag=#page"])]
         self.open: list[tuple[str, int]] = [("#page", 0)]
+        self.depths: dict[str, list[int]] = defaultdict(list)  # where each tag is open, outermost first
         self.hidden: str | None = None
         self.in_head = False
         self.pieces: list[str] = []
@@ -87,8 +97,12 @@ class _Tree(HTMLParser):
                 self.pieces.append("\n")
             return
         self.end_block()
-        if self.open[-1][0] == "p" or self.open[-1][0] in CLOSES.get(tag, ()):
-            self.open.pop()
+        if self.open[-1][0] == "p":
+            self.close_from(len(self.open) - 1)
+        if tag in CLOSES:
+            ended, around = CLOSES[tag]
+            limit = max((self.depths[t][-1] for t in around if self.depths[t]), default=0)
+            self.close_from(min((self.depths[t][-1] for t in ended if self.depths[t] and self.depths[t][-1] > limit), default=len(self.open)))
         known = dict(attrs)
         names = re.findall(r"[a-z]+", f"{known.get('class')} {known.get('id')} {known.get('role')}".lower())
         hints = {_HINT[n] for n in names if n in _HINT}
@@ -96,8 +110,13 @@ class _Tree(HTMLParser):
         node.label = {"main": MAIN, "rest": REST}.get(known.get("data-is") or "", self.nodes[node.parent].label)
         self.nodes.append(node)
         if tag not in VOID:
+            self.depths[tag].append(len(self.open))
             self.open.append((tag, len(self.nodes) - 1))
 
+    def close_from(self, depth: int) -> None:
+        while len(self.open) > depth:
+            self.depths[self.open.pop()[0]].pop()
+
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
             self.hidden = None if tag == self.hidden else self.hidden
@@ -107,11 +126,8 @@ class _Tree(HTMLParser):
             self.in_link -= tag == "a" and self.in_link > 0
         else:
             self.end_block()
-            # A stray end tag closes nothing; only few levels are open in common pages.
-            for depth in range(len(self.open) - 1, max(0, len(self.open) - 64), -1):
-                if self.open[depth][0] == tag:
-                    del self.open[depth:]
-                    break
+            if self.depths[tag]:  # a stray end tag closes nothing
+                self.close_from(self.depths[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:

@@ -27,6 +27,14 @@ def test_head_without_end_tag():
         assert [n.text for n in page_tree(page) if n.text] == [n.text for n in nodes if n.text]
 
 
+def test_omitted_end_tags_do_not_pile_up():
+    for start, item, end in (("<ul>", "<li><p>a", "</ul>"), ("<table>", "<tr><td>a", "</table>"), ("<dl>", "<dt>a<dd><div>b", "</dl>"), ("", "<section>a", "")):
+        nodes = page_tree(f"<article>{start}{item * 200}{end}</article><footer>f</footer>")
+        assert next(n.parent for n in nodes if "tag=footer" in n.features) == 0
+        items = {n.parent for n in nodes if n.features[0] in ("tag=li", "tag=tr", "tag=dt", "tag=dd")}
+        assert len(items) == bool(start)
+
+
 def test_each_labelled_page_from_the_others():
     right = total = 0
     for i, page in enumerate(LABELLED_PAGES):

@@ -33,7 +33,8 @@ class Bands:
     """Limits of the compression ratio (raw bytes by compressed bytes) for each length.
 
     ``lengths[i]`` is the first byte length that band ``i + 1`` holds for. A text is rejected if
-    its own ratio is out of its band, or if more than ``odd_share`` of its whole chunks are.
+    its own ratio is out of its band, or if more than ``odd_share`` of its chunks are. The last chunk ends
+    where the text does, so that every byte of a text longer than a chunk is in one.
     """
 
     lengths: tuple[int, ...] = (256, 1024, 4096, 16384)
@@ -74,11 +75,13 @@ def _duplicate_lines(text: str) -> int:
 
 
 def _compression(raw: bytes, bands: Bands, packer: zstandard.ZstdCompressor) -> tuple[float, float]:
-    """Ratio of the whole text, and the share of its whole chunks that are out of band."""
+    """Ratio of the whole text, and the share of its chunks that are out of band."""
     if not raw:
         return 0.0, 0.0
     ratio = len(raw) / len(packer.compress(raw))
-    cuts = range(0, len(raw) - bands.chunk + 1, bands.chunk)
+    cuts = [*range(0, len(raw) - bands.chunk + 1, bands.chunk)]
+    if cuts and len(raw) % bands.chunk:
+        cuts.append(len(raw) - bands.chunk)
     odd = sum(not bands.fits(bands.chunk, bands.chunk / len(packer.compress(raw[i:i + bands.chunk]))) for i in cuts)
     return ratio, odd / max(1, len(cuts))
 

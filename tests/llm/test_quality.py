@@ -44,5 +44,16 @@ def test_bands_drop_repetitive_and_random_text_and_keep_prose(spark):
     assert kept == {1: (False, True), 2: (False, False), 3: (False, False)}
 
 
+def test_junk_at_the_end_is_judged(spark):
+    rng = random.Random(2)
+    parts = "the of and to in is was for that with as his on be at by had not are but from or have an they which one you were all her".split()
+    prose = " ".join(rng.choice(parts) + rng.choice(["", "", rng.choice(parts)]) for _ in range(1800))
+    noise = " ".join("".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+-", k=60)) for _ in range(90))
+    rows = {r.doc_id: r for r in measures(table(spark, [(1, prose[:8191]), (2, prose[:4096] + noise[:4095])]))}
+    assert (rows[1].odd_chunks, rows[1].kept) == (0, True)
+    assert (rows[2].odd_chunks, rows[2].kept) == (0.5, False)
+    assert 1.4 < rows[2].ratio < 3.8  # the text as a whole looks like prose
+
+
 def test_empty_table(spark):
     assert measures(table(spark, [])) == []

@@ -35,8 +35,15 @@ SECRET_WORDS = (
     "compte ssn passport license tel phone mobile fax telefon mail email contact card karte carte tarjeta"
 ).split()
 PLAIN_WORDS = "version page seite chapter figure table isbn issn doi section article year vol volume no nr http https www".split()
-_VALUE = r"(?=[A-Za-z_+/.-]{0,30}[0-9])[A-Za-z0-9_+/.-]{8,}+"
-_CANDIDATE = rf"(?<![A-Za-z0-9_+/.-])(?:[A-Za-z]{{2,20}}+[\x20\t]{{0,2}}[=:#]?[\x20\t]{{0,2}}[\"']?)?+{_VALUE}"
+# Unbroken strings with a digit, and groups of digits (or of account codes) parted by single spaces or hyphens.
+_VALUE = r"(?=[A-Za-z_+/.-]*+[0-9])[A-Za-z0-9_+/.-]{8,}+"
+_GROUP = r"\(?[A-Z]{0,3}[0-9][0-9A-Z]*+(?![a-z])\)?"
+_GROUPS = rf"\+?{_GROUP}(?:[\x20-](?:[A-Z]{{4}}[\x20-])?{_GROUP})++(?!\.?[A-Za-z0-9_+/-])"
+# Whatever follows a secret word and a mark: all within quotes, or up to the next space.
+_ANY = r"(?:(?<=[\"'])[^\"'\r\n]++(?=[\"'])|[^\s\"'<>]*[^\s\"'<>.,;:)\]}])"
+_SECRET_LABEL = rf"(?<![A-Za-z])(?i:{'|'.join(SECRET_WORDS)})[\"']?[\x20\t]{{0,2}}[=:#][\x20\t]{{0,2}}[\"']?"
+_LABEL = r"[A-Za-z]{2,20}+(?![A-Za-z0-9_+/.-])[\x20\t]{0,2}[=:#]?[\x20\t]{0,2}[\"']?"
+_CANDIDATE = rf"{_SECRET_LABEL}(?:{_GROUPS}|{_ANY})|(?<![A-Za-z0-9_+/.-])(?:{_LABEL})?+(?:{_GROUPS}|{_VALUE})"
 LABELERS = ("shape", "words", "context", "digits")
 FEATURES = (*LABELERS, "length", "digit_share", "switches")
 
@@ -87,8 +94,8 @@ def pattern_spans(text: Column, kind: str) -> Column:
 def _candidates(text: Column) -> Column:
     """Strings that may be private, with features: ``array<struct<start, end, FEATURES...>>``."""
     def measured(m: Column) -> Column:
-        value = F.regexp_extract(m.value, _VALUE + "$", 0)
-        before = F.substring(m.value, F.lit(1), F.length(m.value) - F.length(value))
+        before = F.regexp_extract(m.value, f"^(?:{_SECRET_LABEL}|{_LABEL})", 0)
+        value = F.substring(m.value, F.length(before) + 1, F.length(m.value))
         word = F.lower(F.regexp_extract(before, "^[A-Za-z]+", 0))
         digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
         switches = F.regexp_count(value, F.lit("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])"))
@@ -104,7 +111,7 @@ def _candidates(text: Column) -> Column:
         return F.struct((m.end - F.length(value)).alias("start"), m.end.alias("end"), *[votes[f].cast("double").alias(f) for f in FEATURES])
 
     none = F.array().cast("array<struct<start: int, end: int, " + ", ".join(f"{f}: double" for f in FEATURES) + ">>")
-    return F.when(text.rlike("[0-9]"), F.transform(_places(text, _CANDIDATE), measured)).otherwise(none)
+    return F.when(text.rlike("[0-9=:#]"), F.transform(_places(text, _CANDIDATE), measured)).otherwise(none)
 
 
 def agreed(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:

@@ -47,6 +47,17 @@ def test_secrets_are_learned_without_labels_and_masked(spark):
         assert r.masked == ('please keep token = "[SECRET]" safe' if r.doc_id < 100 else r.text)
 
 
+def test_secrets_without_digits_and_in_groups(spark):
+    # All made up for the test.
+    private = ["password: correct-horse-battery", "IBAN DE89 3704 0044 0532 0130 00", "tel: 555 123 4567", "token = \"{0:08x}9f3b1c7e5a2d{0:08x}\""]
+    plain = ["see chapter 1{0:02d}2024 there", "page 12 13 of it", "on 2024-01-15 or so", "take build-{0}/release.txt now", "the year 2019 2020 then"]
+    docs = table(spark, [(i, f"Well, {(private + plain)[i % 9].format(i)} .") for i in range(900)])
+    for r in with_spans(docs, SecretFinder.learn(docs)).collect():
+        found = [r.text[s.start:s.end] for s in r.private_spans]
+        wanted = ["correct-horse-battery", "DE89 3704 0044 0532 0130 00", "555 123 4567", r.text.split('"')[1] if '"' in r.text else ""]
+        assert found == (wanted[r.doc_id % 9:][:1] if r.doc_id % 9 < 4 else []), r.text
+
+
 def test_labelers_that_agree_gain_trust():
     truth = agreed({(1, 1, -1): 40, (-1, -1, 1): 45, (-1, -1, -1): 40, (1, 1, 1): 35})
     assert truth[1, 1, -1] > 0.9 and truth[-1, -1, 1] < 0.1

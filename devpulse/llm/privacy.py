@@ -148,16 +148,20 @@ class SecretFinder:
     def learn(cls, docs: DataFrame, text: str = "text", most: int = 20_000) -> SecretFinder:
         """Learn from texts, without labels.
 
-        Of more than ``most`` rows, a share picked by the text's hash is used, ``most`` on average.
+        All texts count for how far each labeler is trusted. The classifier learns from ``most`` rows
+        on average: of more, a share picked by the text's hash is used.
         """
+        docs = docs.select(F.col(text).alias("text"))
         share = min(1.0, most / max(1, docs.count()))
-        sample = docs.select(F.col(text).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-        found = sample.select(F.explode(_candidates(F.col("text"))).alias("c")).select("c.*").cache()
-        counts = found.groupBy(*LABELERS).count().collect()
+        sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+        candidates = lambda rows: rows.select(F.explode(_candidates(F.col("text"))).alias("c")).select("c.*")
+        counts = candidates(docs).groupBy(*LABELERS).count().collect()
         truth = agreed({tuple(int(r[f]) for f in LABELERS): r["count"] for r in counts})
         if not truth or max(truth.values()) < 0.5 or min(truth.values()) > 0.5:
-            found.unpersist()
             return cls()
+        found = candidates(sample).cache()
+        if found.isEmpty():  # too few candidates for a sample
+            found = candidates(docs).cache()
         key = F.concat_ws(",", *[F.col(f).cast("int") for f in LABELERS])
         table = F.create_map(*[F.lit(x) for p, t in truth.items() for x in (",".join(map(str, p)), t)])
         sides = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), table[key].alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - table[key]).alias("weight"))))

@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from devpulse.llm import privacy
 from devpulse.llm.privacy import SecretFinder, agreed, masked, with_spans
 from tests.llm.cases import odd_rows, table
 
@@ -64,5 +65,12 @@ def test_labelers_that_agree_gain_trust():
     assert agreed({}) == {}
 
 
+def test_all_texts_count_for_trust(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(privacy, "agreed", lambda patterns: seen.append(sum(patterns.values())) or {})
+    SecretFinder.learn(table(spark, [(i, f"see build-{i:05d}x there") for i in range(300)]), most=30)
+    assert seen == [300]
+
+
 def test_empty_table(spark):
     assert SecretFinder.learn(table(spark, [])) == SecretFinder()

@@ -1,24 +1,32 @@
 """Corpus jobs over a folder of tables: each applies one operator to every row of its table.
 
-The folder holds ``documents`` (doc_id, text, lang), ``pages`` (page_id, url, html) and
-``benchmark`` (item_id, text), each as ``<name>.parquet``.
+The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality), ``pages``
+(page_id, url, html) and ``benchmark`` (item_id, text), each as ``<name>.parquet``.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from devpulse.llm import bpe, decontamination, extraction, language, privacy, quality, similarity, substrings, urls, warc
+from devpulse.llm import (
+    additive, bpe, conversations, decontamination, extraction, infilling, language, privacy, quality, similarity, substrings, urls, warc,
+)
 from devpulse.session import work_dir
 from devpulse.sources.lake import read_table
 
 
+def _held_out() -> Column:
+    """A fifth of the documents, which nothing is learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Junk measures and the verdict of the quality rules for every document."""
     docs = read_table(spark, root, "documents")
@@ -27,9 +35,7 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document, learned from four fifths of the labelled ones."""
-    docs = read_table(spark, root, "documents").withColumn(
-        "held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    )
+    docs = read_table(spark, root, "documents").withColumn("held_out", _held_out())
     profiles = language.Profiles.learn(docs.where(~F.col("held_out")))
     found = docs.select("doc_id", "held_out", profiles.predict(F.col("text")).alias("p"))
     return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
@@ -111,3 +117,52 @@ def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group of near duplicates of every document: 4-word shingles, similarity 0.85 or more."""
     return similarity.near_duplicates(read_table(spark, root, "documents"), similarity.Near(width=4, percent=85))
+
+
+def _id_list_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each node's ids in decimal, parted by commas; a node's rows follow one another."""
+    node, digest = None, None
+    for batch in batches:
+        found = []
+        for a, b, conv in zip(*(column.to_pylist() for column in batch.columns)):
+            if node != (a, b):
+                if node:
+                    found.append((*node, digest.hexdigest()))
+                node, digest = (a, b), hashlib.sha256(b"%d" % conv)
+            else:
+                digest.update(b",%d" % conv)
+        yield pa.record_batch([pa.array(c) for c in zip(*found)] or [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.string())], ["a", "b", "ends_sha256"])
+    if node:
+        yield pa.record_batch([[node[0]], [node[1]], [digest.hexdigest()]], ["a", "b", "ends_sha256"])
+
+
+def conversation_prefixes(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """Nodes of the prefix trie of conversations, with a digest of the conversations that end at each.
+
+    The ids of a node are read in order, one by one, so any number can end there.
+    """
+    nodes, ends = conversations.prefix_trie(turns, ids)
+    listed = ends.select("node.*", "conv_id").repartition("a", "b").sortWithinPartitions("a", "b", "conv_id")
+    digests = listed.mapInArrow(_id_list_digests, "a long, b long, ends_sha256 string")
+    digests = digests.select(F.struct("a", "b").alias("node"), "ends_sha256")
+    digest = F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256")
+    return nodes.join(digests, "node", "left").select(*[c for c in nodes.columns if c != "node"], digest)
+
+
+def infilling_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of the sample and of the text restored from it."""
+    docs = read_table(spark, root, "documents")
+    samples = docs.select("doc_id", infilling.infilled(F.col("text"), F.col("doc_id")).alias("s")).select("doc_id", "s.*")
+    return samples.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
+    """Quality score and verdict of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    model = additive.QualityClassifier.learn(docs, read_table(spark, root, "labels").where(~_held_out()))
+    scored = docs.select("doc_id", _held_out().alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -7,10 +7,11 @@ keeps the encodings it has made, up to a bound.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -27,6 +28,9 @@ from devpulse.llm.words import by_block
 KEPT_WORDS = 400_000
 # More than any word has bytes.
 PLACES = 1 << 31
+_IDS = pa.list_(pa.int32())
+_ROUND_TRIP = pa.struct([("ids", _IDS), ("ids_sha256", pa.string()), ("decoded", pa.string())])
+_SQL_TYPES = {_IDS: "array<int>", _ROUND_TRIP: "ids array<int>, ids_sha256 string, decoded string"}
 
 
 def _byte_letters() -> dict[int, str]:
@@ -136,24 +140,35 @@ class Codec:
 
     def encode(self, text: Column) -> Column:
         """Token ids of each text; a null or empty text has none. Special tokens aren't added."""
-        spec = self._spec
+        return self._encoded(text, _IDS, lambda vocabulary, packed: _id_lists(packed))
 
-        @F.arrow_udf("array<int>")
-        def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = _vocabulary(spec.value)
+    def round_trip(self, text: Column) -> Column:
+        """``struct<ids, ids_sha256, decoded>`` of each text: as encoding and then decoding, in one pass.
+
+        The digest is of the ids as little-endian unsigned 32-bit integers, in lower-case hex.
+        """
 
-            def block(part: pa.Array) -> pa.Array:
-                packed = [vocabulary.encode(t) if t else b"" for t in part.to_pylist()]
-                offsets = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed])))
-                return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(b"".join(packed), "<i4"))
+        def both(vocabulary: Vocabulary, packed: list[bytes]) -> pa.Array:
+            digests = [hashlib.sha256(p).hexdigest() for p in packed]
+            texts = [vocabulary.decode(np.frombuffer(p, "<u4")) for p in packed]
+            return pa.StructArray.from_arrays([_id_lists(packed), pa.array(digests, pa.string()), pa.array(texts, pa.string())], fields=list(_ROUND_TRIP))
 
+        return self._encoded(text, _ROUND_TRIP, both)
+
+    def _encoded(self, text: Column, kind: pa.DataType, result: Callable[[Vocabulary, list[bytes]], pa.Array]) -> Column:
+        """Apply ``result`` to the packed ids of each block of texts."""
+        spec = self._spec
+
+        @F.arrow_udf(_SQL_TYPES[kind])
+        def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocabulary = _vocabulary(spec.value)
             try:
                 for texts in batches:
-                    yield by_block(block, texts, pa.list_(pa.int32()))
+                    yield by_block(lambda part: result(vocabulary, [vocabulary.encode(t) if t else b"" for t in part.to_pylist()]), texts, kind)
             finally:
                 vocabulary.forget()
 
-        return ids.asNondeterministic()(text)
+        return encoded.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The text of each list of token ids; null ids give an empty text."""
@@ -167,6 +182,11 @@ class Codec:
         return text(ids)
 
 
+def _id_lists(packed: list[bytes]) -> pa.Array:
+    offsets = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed])))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(b"".join(packed), "<i4"))
+
+
 def id_arrays(lists: pa.Array) -> list[np.ndarray]:
     """Each row's ids as an array, null as none."""
     lists = lists.fill_null([]) if lists.null_count else lists

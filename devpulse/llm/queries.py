@@ -13,7 +13,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from devpulse.llm import (
     additive, bpe, conversations, decontamination, extraction, infilling, language, privacy, quality, similarity, substrings, urls, warc,
@@ -41,21 +40,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
 
 
-@F.arrow_udf(StringType())
-def _ids_digest(lists: pa.Array) -> pa.Array:
-    """SHA-256 of each id list as little-endian unsigned 32-bit integers."""
-    return pa.array([hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in bpe.id_arrays(lists)])
-
-
 def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
     codec = bpe.Codec(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    ids = read_table(spark, root, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return ids.select(
+    encoded = read_table(spark, root, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("t"))
+    return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _ids_digest("ids").alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.size("t.ids").cast("long").alias("n_tokens"),
+        "t.ids_sha256",
+        F.sha2("t.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import struct
 import sys
 
 import tokenizers
@@ -23,6 +25,10 @@ def test_same_ids_and_texts(spark):
         wanted = library.encode(text or "", add_special_tokens=False).ids
         assert ids == wanted
         assert decoded == library.decode(wanted, skip_special_tokens=False)
+    both = rows.select("text", "ids", codec.decode(F.col("ids")).alias("decoded"), codec.round_trip(F.col("text")).alias("t")).collect()
+    for r in both:
+        assert (r.t.ids, r.t.decoded) == (r.ids, r.decoded)
+        assert r.t.ids_sha256 == hashlib.sha256(struct.pack(f"<{len(r.ids)}I", *r.ids)).hexdigest()
 
 
 def test_common_characters_one_by_one():

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse.llm import bpe, decontamination, privacy, quality, similarity
+from devpulse.llm.steps import stored
 from devpulse.session import work_dir
 from devpulse.sources.lake import read_table
 
@@ -46,8 +47,7 @@ def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and the text they decode to."""
     codec = bpe.Codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    ids = docs.select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return ids.select("doc_id", "ids", codec.decode(F.col("ids")).alias("decoded"))
+    return docs.select("doc_id", codec.round_trip(F.col("text")).alias("t")).select("doc_id", "t.ids", "t.decoded")
 
 
 STAGES = [
@@ -64,6 +64,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = work_dir(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        docs = stored(stage(spark, docs, sf_dir), f"{folder}/{number}")
     return docs

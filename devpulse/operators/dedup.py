@@ -39,12 +39,17 @@ def first_arrival(
     return df.groupBy(*key).agg(winner).select(*key, "_winner.*")
 
 
+def added_columns(events: DataFrame) -> list[str]:
+    """Columns of normalised events that user rules added."""
+    return [c for c in events.columns if c not in (*EVENT_COLUMNS, *ARRIVAL_ORDER)]
+
+
 def dedup_events(normalized: DataFrame) -> DataFrame:
     """One row per distinct ``event_id`` with the winning copy's columns plus its path and line."""
     return first_arrival(
         normalized,
         ["event_id"],
-        [*EVENT_COLUMNS, "path", "line_no", "file_hour", "modification_time"],
+        [*EVENT_COLUMNS, *added_columns(normalized), "path", "line_no", "file_hour", "modification_time"],
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devpulse.operators.dedup import added_columns
 from devpulse.schemas import (
     COMMIT_COLUMNS,
     CONTRIBUTION_COLUMNS,
@@ -41,8 +42,9 @@ def without_stored(
 
 
 def absent_events(stored: DataFrame, new: DataFrame, new_rows: int | None = None) -> DataFrame:
-    """New event rows whose ``event_id`` is not stored."""
-    return without_stored(new.select(*EVENT_COLUMNS), stored.select("event_id"), ["event_id"], new_rows)
+    """New event rows whose ``event_id`` is not stored, with the columns that user rules added."""
+    columns = [*EVENT_COLUMNS, *added_columns(new)]
+    return without_stored(new.select(*columns), stored.select("event_id"), ["event_id"], new_rows)
 
 
 def absent_commits(

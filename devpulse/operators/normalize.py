@@ -185,13 +185,12 @@ def normalization_fallback(valid: DataFrame) -> DataFrame:
 
 
 def _typed_column(name: str, rules: Mapping[str, EventRule]) -> Column:
-    expr = F.lit(None).cast(TYPED_COLUMNS.get(name, "string"))
+    """A built-in column, cast to its type, or one that user rules add, which keeps its own type."""
+    typed = lambda column: column.cast(TYPED_COLUMNS[name]) if name in TYPED_COLUMNS else column
+    expr = typed(F.lit(None))
     for event_type, rule in rules.items():
         if name in rule.columns:
-            expr = F.when(
-                (F.col("event_type") == event_type) & ~F.col("fell_back"),
-                rule.columns[name].cast(TYPED_COLUMNS.get(name, "string")),
-            ).otherwise(expr)
+            expr = F.when((F.col("event_type") == event_type) & ~F.col("fell_back"), typed(rule.columns[name])).otherwise(expr)
     return expr.alias(name)
 
 
@@ -218,13 +217,14 @@ def fork_fields(valid: DataFrame) -> DataFrame:
 
 
 def normalize_events(
-    valid: DataFrame, bot_patterns: Sequence[str], rules: Iterable[EventRule] | None = None
+    valid: DataFrame, bot_patterns: Sequence[str], rules: Iterable[EventRule] | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One wide, sparse row per valid event, duplicates included.
 
     Columns ``path, line_no`` (plus arrival columns ``modification_time, file_hour``) and the
     stored event columns. Typed columns come from the event type's rule; events that fall back
     and unknown types keep only base columns and the payload (``raw_payload`` as JSON text).
+    Columns named in ``keep`` are passed through.
     """
     resolved = resolve_rules(rules)
     flagged = with_fallback(valid, resolved)
@@ -247,6 +247,7 @@ def normalize_events(
         *[_typed_column(c, resolved) for c in TYPED_COLUMNS],
         *[_typed_column(c, resolved) for c in extra],
         F.col("payload_json").alias("raw_payload"),
+        *keep,
     )
 
 

@@ -190,6 +190,26 @@ def ingest_status(
     return stacked.agg(*[F.max(c).alias(c) for c in columns])
 
 
+def lake_status(mark: DataFrame, ledger: DataFrame, ingested: DataFrame, metrics: DataFrame, report: DataFrame) -> DataFrame:
+    """One status row of a lake, from what its batches stored; no archive file is opened.
+
+    ``mark`` is a :func:`high_water_mark` row over the whole ``ledger``. ``ingested``, ``metrics``
+    and ``report`` are the rows that the lake's own batches wrote, one for each file. Files of
+    stored history count as ingested, but have no metrics.
+    """
+    files = ledger.where(F.col("status") == "done").agg(F.count_distinct("filename").alias("files_ingested"))
+    landed = metrics.select(F.col("path").alias("filename"), "modification_time")
+    last = ingested.where(F.col("status") == "done").join(landed, "filename").agg(
+        F.max_by("event_count", F.struct("modification_time", "sim_hour", "filename")).cast("int").alias("last_file_event_count")
+    )
+    totals = metrics.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in METRIC_COLUMNS])
+    inserted = report.agg(F.coalesce(F.sum("new_events"), F.lit(0)).alias("inserted_events"))
+    stacked = mark
+    for part in (files, last, totals, inserted):
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
+
+
 def constraint_violations(
     events: DataFrame,
     commits: DataFrame,

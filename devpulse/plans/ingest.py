@@ -24,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.operators import merge
+from devpulse.operators import dedup, merge
 from devpulse.operators.normalize import EventRule
 from devpulse.plans.stages import ArchiveStages, in_window
 from devpulse.sources import lake as lk
@@ -101,6 +101,21 @@ def file_report(
     )
 
 
+def new_columns(lake: Lake, events: DataFrame, committed: list[str]) -> dict[str, DataFrame]:
+    """The record of columns that user rules add to the events table for the first time, if any.
+
+    A column keeps the type that it was first stored with; another one is an error, since files
+    with both could not be read together.
+    """
+    known = {f.name: f.dataType.simpleString() for f in lake.schema(lk.EVENTS, committed).fields}
+    found = {c: events.schema[c].dataType.simpleString() for c in dedup.added_columns(events)}
+    for name, kind in found.items():
+        if known.get(name, kind) != kind:
+            raise ValueError(f"column {name} is stored as {known[name]}, not {kind}")
+    fresh = [(name, kind) for name, kind in found.items() if name not in known]
+    return {lk.ADDED_COLUMNS: lake.spark.createDataFrame(fresh, lk.TABLE_SCHEMAS[lk.ADDED_COLUMNS])} if fresh else {}
+
+
 def ingest_files(
     lake: Lake,
     landed: DataFrame,
@@ -169,12 +184,13 @@ def ingest_files(
     lake.write_tables(
         key,
         {
+            **new_columns(lake, batch[lk.EVENTS], committed),
             lk.EVENTS: new_events,
             lk.COMMITS: new_commits,
             lk.CONTRIBUTIONS: new_edges,
             lk.FUNNEL: new_funnel,
             lk.QUARANTINE: stages.rejected,
-            lk.METRICS: stages.file_metrics,
+            lk.METRICS: stages.file_metrics.join(stages.audit.select("path", "modification_time"), "path"),
             lk.FILE_REPORT: file_report(stages, batch[lk.EVENTS], stored_events, rows[lk.EVENTS]),
             lk.LEDGER: ledger,
         },

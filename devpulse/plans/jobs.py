@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 
 from devpulse.functions.bots import flag_bots as flag_bot_logins
 from devpulse.functions.bots import load_bot_patterns
-from devpulse.functions.json import as_string, vget
+from devpulse.functions.json import as_string, integer, vget
 from devpulse.operators import dedup, normalize, parse, quality
 from devpulse.operators.normalize import Edge, EventRule
-from devpulse.plans import analytics, people, reports
+from devpulse.plans import analytics, people, rederive, reports
 from devpulse.plans.ingest import ingest_files
 from devpulse.plans.stages import ArchiveStages
 from devpulse.schemas import EVENT_COLUMNS
 from devpulse.session import configure_session, work_dir
 from devpulse.sources import archive
 from devpulse.sources import lake as lk
+from devpulse.sources.clustered import CLUSTERINGS, ClusteredTables
 from devpulse.sources.lake import Lake, read_table
 from devpulse.sources.windows import WINDOW_END, WINDOW_START
 from devpulse.streaming.ingest import landed_table_stream, stream_ingest as start_stream
@@ -217,6 +218,27 @@ def custom_rule_edges(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def project_rules() -> list[EventRule]:
+    """Example rules that add typed columns: an issue's action and number, and a release's tag."""
+    field = lambda path: vget(F.col("payload"), path)
+    return [
+        EventRule("IssuesEvent", columns={
+            "issue_action": as_string(field("$.action")), "issue_number": integer(field("$.issue.number")),
+        }),
+        EventRule("ReleaseEvent", columns={"release_tag": as_string(field("$.release.tag_name"))}),
+    ]
+
+
+def custom_rule_columns(
+    spark: SparkSession, root: str, rules: Sequence[EventRule] | None = None, lake_root: str | None = None
+) -> DataFrame:
+    """Ingest the window's files with rules that add event columns; read those back from the lake."""
+    lake = Lake(spark, lake_root or work_dir(spark, "rule-columns"))
+    ingest_files(lake, landed(spark, root), bot_patterns(spark, root), rules=project_rules() if rules is None else rules)
+    events = lake.table(lk.EVENTS)
+    return events.select("event_id", "event_type", *dedup.added_columns(events))
+
+
 # --------------------------------------------------------------------------- deduplication
 
 
@@ -320,6 +342,32 @@ def late_file_backfill(spark: SparkSession, root: str, lake_root: str | None = N
     return _history_lake(spark, root, lake_root, "backfill").table(lk.FILE_REPORT)
 
 
+def lake_status(
+    spark: SparkSession, root: str, start: str = WINDOW_START, end: str = WINDOW_END, lake: Lake | None = None
+) -> DataFrame:
+    """Status of a lake from its stored tables; without one, the window's files are ingested into a new lake first."""
+    if lake is None:
+        lake = Lake(spark, work_dir(spark, "status"), history=root)
+        ingest_files(lake, landed(spark, root), bot_patterns(spark, root), start, end)
+    ledger = lake.table(lk.LEDGER)
+    mark = quality.high_water_mark(spark, ledger, start, end)
+    return quality.lake_status(mark, ledger, *[lake.batch_rows(name) for name in (lk.LEDGER, lk.METRICS, lk.FILE_REPORT)])
+
+
+def rederive_history(spark: SparkSession, root: str, out: str | None = None, patterns: Sequence[str] | None = None) -> DataFrame:
+    """Derive the stored tables again from stored payloads, and count what differs."""
+    tables = {name: read_table(spark, root, name) for name in (lk.EVENTS, lk.COMMITS, lk.CONTRIBUTIONS, lk.FUNNEL)}
+    known = bot_patterns(spark, root) if patterns is None else patterns
+    return rederive.rederive_history(tables, out or work_dir(spark, "rederived"), known)
+
+
+def compact_lake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rewrite the stored tables by day, repo and person; return what each day holds."""
+    tables = ClusteredTables(spark, out or work_dir(spark, "clustered"))
+    tables.rewrite({name: read_table(spark, root, name) for name in CLUSTERINGS})
+    return tables.by_day()
+
+
 def _landed_glob(root: str) -> str:
     # A file stream needs a folder or a glob; the bracket keeps the glob to this one table.
     return f"{root.rstrip('/')}/landed_files.parque[t]"
@@ -452,6 +500,14 @@ def developer_profiles(spark: SparkSession, root: str) -> DataFrame:
     return people.developer_profiles(_events(spark, root), _contributions(spark, root))
 
 
+def contributor_trust(spark: SparkSession, root: str) -> DataFrame:
+    return people.contributor_trust(_events(spark, root))
+
+
+def commit_author_identities(spark: SparkSession, root: str) -> DataFrame:
+    return people.commit_author_identities(_commits(spark, root), _events(spark, root))
+
+
 # The five analyst questions by name, each over the folder's stored tables.
 ANALYST_QUESTIONS = {
     "top_languages": top_languages,

@@ -8,6 +8,12 @@ writes stays invisible until it is run again, and running it again overwrites it
 A lake may sit on top of a read-only *history*: a folder of stored tables written by earlier
 ingests (``<history>/<table>.parquet``). Reads return history rows plus committed batch rows,
 and insert-if-absent merges compare new keys against both, so history is never copied.
+
+:meth:`Lake.compact` rewrites the big tables, history included, for lookups by day, repo and
+person. Later reads take the rewritten rows and the batches committed since.
+
+User rules may add columns to the events table. Each batch that brings new ones records them, and
+events stored without them read as NULL there.
 """
 
 from __future__ import annotations
@@ -20,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from devpulse.session import configure_session
+from devpulse.sources.clustered import CLUSTERINGS, DAY, ROWS_PER_FILE, ClusteredTables
 
 EVENTS = "gh_events"
 COMMITS = "push_commits"
@@ -29,6 +36,7 @@ LEDGER = "pipeline_files"
 QUARANTINE = "rejected_lines"
 METRICS = "ingest_metrics"
 FILE_REPORT = "file_report"
+ADDED_COLUMNS = "added_columns"
 
 _EVENT_FIELDS = [
     ("event_id", T.StringType()),
@@ -112,6 +120,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     METRICS: _schema(
         [
             ("path", T.StringType()),
+            ("modification_time", T.TimestampType()),
             ("partial_gzip_files", T.LongType()),
             ("json_parse_errors", T.LongType()),
             ("validation_errors", T.LongType()),
@@ -130,6 +139,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
             ("new_events", T.LongType()),
         ]
     ),
+    # Columns that user rules add to the events table, recorded by the batch that first had them.
+    ADDED_COLUMNS: _schema([("name", T.StringType()), ("type", T.StringType())]),
 }
 
 # Tables that stored history can hold.
@@ -182,6 +193,7 @@ class Lake:
         self.spark = configure_session(spark)
         self.root = root.rstrip("/")
         self.history = history.rstrip("/") if history else None
+        self.clustered = ClusteredTables(self.spark, f"{self.root}/clustered")
 
     # ------------------------------------------------------------------ paths
 
@@ -197,7 +209,15 @@ class Lake:
     # ------------------------------------------------------------------ reads
 
     def _empty(self, name: str) -> DataFrame:
-        return self.spark.createDataFrame([], TABLE_SCHEMAS[name])
+        return self.spark.createDataFrame([], self.schema(name))
+
+    def schema(self, name: str, keys: list[str] | None = None) -> T.StructType:
+        """Columns of a table: the fixed ones, and for events those that committed rules added."""
+        fixed = TABLE_SCHEMAS[name]
+        if name != EVENTS or not path_exists(self.spark, self.table_path(ADDED_COLUMNS)):
+            return fixed
+        added = self.batch_rows(ADDED_COLUMNS, keys).distinct().orderBy("name").collect()
+        return T.StructType([*fixed.fields, *(T.StructField(r["name"], T.DataType.fromDDL(r["type"])) for r in added)])
 
     def committed_keys(self) -> list[str]:
         """Keys of committed batches: those whose ledger folder holds Spark's success marker.
@@ -210,8 +230,8 @@ class Lake:
         keys = [str(st.getPath().getParent().getName()).split("=", 1)[1] for st in statuses]
         return sorted(keys)
 
-    def batch_rows(self, name: str, keys: list[str] | None = None) -> DataFrame:
-        """Rows of committed batches only (no history).
+    def batch_rows(self, name: str, keys: list[str] | None = None, all_keys: list[str] | None = None) -> DataFrame:
+        """Rows of committed batches only (no history), with the columns that ``all_keys`` have.
 
         Only the committed batch folders are read, so a batch being rewritten is never also
         being read.
@@ -220,10 +240,10 @@ class Lake:
         paths = [self.batch_path(name, k) for k in keys]
         paths = [p for p in paths if path_exists(self.spark, p)]
         if not paths:
-            return self._empty(name)
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths)
+            return self.spark.createDataFrame([], self.schema(name, all_keys or keys))
+        return self.spark.read.schema(self.schema(name, all_keys or keys)).parquet(*paths)
 
-    def history_rows(self, name: str) -> DataFrame:
+    def history_rows(self, name: str, keys: list[str] | None = None) -> DataFrame:
         """Rows of the history folder in the lake's column layout (missing columns NULL)."""
         if self.history is None or name not in HISTORY_TABLES:
             return self._empty(name)
@@ -233,20 +253,52 @@ class Lake:
                 (F.col(f.name) if f.name in stored.columns else F.lit(None))
                 .cast(f.dataType)
                 .alias(f.name)
-                for f in TABLE_SCHEMAS[name].fields
+                for f in self.schema(name, keys).fields
             ]
         )
 
     def table(self, name: str, keys: list[str] | None = None) -> DataFrame:
         """History rows plus the rows of every committed batch."""
-        return self.history_rows(name).unionByName(self.batch_rows(name, keys))
+        rewritten, others = self._parts(name, keys)
+        return others if rewritten is None else rewritten.drop(DAY).unionByName(others)
+
+    def on_days(self, name: str, first: str, last: str) -> DataFrame:
+        """Rows of a big table whose UTC date is in ``[first, last]``; rewritten days are read alone."""
+        rewritten, others = self._parts(name, None)
+        found = others.where(F.to_date(CLUSTERINGS[name].time).between(F.to_date(F.lit(first)), F.to_date(F.lit(last))))
+        if rewritten is None:
+            return found
+        return rewritten.where(F.col(DAY).between(F.to_date(F.lit(first)), F.to_date(F.lit(last)))).drop(DAY).unionByName(found)
+
+    def _parts(self, name: str, keys: list[str] | None) -> tuple[DataFrame | None, DataFrame]:
+        """Rewritten rows with their day, if there are any, and the rows that they don't cover."""
+        keys = self.committed_keys() if keys is None else keys
+        version = self.clustered.current() if name in CLUSTERINGS else None
+        if version is None:
+            return None, self.history_rows(name, keys).unionByName(self.batch_rows(name, keys))
+        covered = set(self.clustered.contents(version)["covers"])
+        rewritten = self.clustered.table(name, version, self.schema(name, keys))
+        return rewritten, self.batch_rows(name, [k for k in keys if k not in covered], keys)
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> str:
+        """Rewrite the big tables by day, repo and person; return the new version's name.
+
+        No row changes. Batches committed meanwhile are read beside the new version. Old files
+        stay, for readers that began with them.
+        """
+        keys = self.committed_keys()
+        return self.clustered.rewrite({name: self.table(name, keys) for name in CLUSTERINGS}, keys, rows_per_file)
 
     # ------------------------------------------------------------------ writes
 
     def write_batch_table(self, name: str, batch: str, rows: DataFrame) -> None:
-        """Overwrite this batch's folder of one table; earlier batches are never touched."""
+        """Overwrite this batch's folder of one table; earlier batches are never touched.
+
+        Events keep columns beyond the fixed ones.
+        """
         schema = TABLE_SCHEMAS[name]
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode(
+        added = [c for c in rows.columns if c not in schema.fieldNames()] if name == EVENTS else []
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], *added).write.mode(
             "overwrite"
         ).parquet(self.batch_path(name, batch))
 

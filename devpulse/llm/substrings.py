@@ -162,7 +162,7 @@ def without_repeats(docs: DataFrame, passages: Passages = Passages()) -> DataFra
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    anchors = _anchors(docs, passages)
+    anchors = _anchors(docs, passages).repartition("key")  # dealt once, for both uses below
     first = anchors.groupBy("key").agg(
         F.min("doc_id").alias("first_doc"), F.min_by("at", "doc_id").alias("first_at"), F.max("doc_id").alias("last_doc")
     )
@@ -172,10 +172,10 @@ def without_repeats(docs: DataFrame, passages: Passages = Passages()) -> DataFra
     hits = stored(hits, f"{folder}/hits")
     staged = stored(_mapped(docs.join(hits, "doc_id", "left"), _extended, passages, _STAGED), f"{folder}/extended")
     zipped = F.explode(F.arrays_zip("at", "a", "b")).alias("w")
-    windows = staged.where(F.size("at") > 0).select("doc_id", zipped).select("doc_id", "w.*")
+    windows = staged.where(F.size("at") > 0).select("doc_id", zipped).select("doc_id", "w.*").repartition("a", "b")
     earliest = windows.groupBy("a", "b").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
     again = windows.join(earliest.where("first_doc < last_doc"), ["a", "b"]).where("doc_id > first_doc")
-    found = again.groupBy("doc_id").agg(F.collect_list("at").alias("found"))
+    found = stored(again.groupBy("doc_id").agg(F.collect_list("at").alias("found")), f"{folder}/found")
     open_docs = staged.where(F.size("at") > 0).select("doc_id", "text", "n_words", "sure").join(found, "doc_id", "left")
     columns = ["doc_id", "text", "n_words", "n_removed"]
     cut = _mapped(open_docs, _cut, passages, "doc_id long, text string, n_words long, n_removed long")

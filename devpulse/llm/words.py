@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are hashed in blocks of about this many bytes, which bounds a task's memory.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 ROW_BITS = 12  # and at most 2**12 rows, so that a row's number fits beside a hash
 
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93  # odd, so invertible modulo 2**64

@@ -18,14 +18,12 @@ def ledger(spark, hours, status="done"):
     return spark.createDataFrame(rows, LEDGER)
 
 
-def test_file_names_of_hours(spark):
-    df = spark.createDataFrame([(dt.datetime(2024, 1, 5, 9),), (dt.datetime(2024, 1, 14, 23),)], "h timestamp")
-    names = [r[0] for r in df.select(
-        archive.file_name_for_hour(F.col("h")),
-    ).collect()]
-    assert names == ["2024-01-05-9.json.gz", "2024-01-14-23.json.gz"]
-    after = df.select(archive.file_name_for_hour(F.col("h") + F.expr("INTERVAL 1 HOUR"))).collect()
-    assert [r[0] for r in after] == ["2024-01-05-10.json.gz", "2024-01-15-0.json.gz"]
+def test_file_names_follow_the_clock(spark):
+    """Two days around a leap day and a change of month, against names that Python formats."""
+    first = dt.datetime(2024, 2, 28, 17)
+    calendar = archive.hour_calendar(spark, str(first), str(first + dt.timedelta(hours=50)))
+    hours = [first + dt.timedelta(hours=i) for i in range(50)]
+    assert sorted(map(tuple, calendar.select("hour", "file_name").collect())) == [(h, f"{h:%Y-%m-%d}-{h.hour}.json.gz") for h in hours]
 
 
 def test_name_round_trip_over_window(spark):

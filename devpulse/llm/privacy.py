@@ -51,16 +51,18 @@ FEATURES = (*LABELERS, "length", "digit_share", "switches")
 def _places(text: Column, pattern: str) -> Column:
     """All matches of a pattern with their places in the text: ``array<struct<value, start, end>>``."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), lambda x: F.length(x))
-    # Each step appends a match; the last end is the start of the next gap.
-    begin = F.array().cast("array<struct<value: string, start: int, end: int>>")
-
-    def step(done: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1)).end, F.lit(0)) + pair.gap
-        return F.concat(done, F.array(F.struct(pair.value.alias("value"), start.alias("start"), (start + F.length(pair.value)).alias("end"))))
-
-    pairs = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    return F.aggregate(pairs, begin, step)
+    # Text between matches has one part more than there are matches; that part has a null value.
+    parts = F.zip_with(found, F.split(text, pattern, -1), lambda v, gap: F.struct(v.alias("value"), (F.length(gap) + F.coalesce(F.length(v), F.lit(0))).alias("end")))
+
+    # Running sums by doubling: each step adds the sum that ends ``reach`` parts earlier.
+    def step(sums: Column, reach: Column) -> Column:
+        earlier = lambda i: F.coalesce(F.get(sums, i - reach).end, F.lit(0))
+        longer = F.transform(sums, lambda part, i: F.struct(part.value.alias("value"), (part.end + earlier(i)).alias("end")))
+        return F.when(reach < F.size(sums), longer).otherwise(sums)
+
+    placed = F.aggregate(F.array(*[F.lit(1 << bit) for bit in range(31)]), parts, step)
+    matches = F.filter(placed, lambda part: part.value.isNotNull())
+    return F.transform(matches, lambda m: F.struct(m.value.alias("value"), (m.end - F.length(m.value)).alias("start"), m.end.alias("end")))
 
 
 def _luhn(digits: Column) -> Column:

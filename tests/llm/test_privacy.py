@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -39,6 +40,18 @@ def test_pattern_spans(spark):
         assert [tuple(s) for s in r.pattern_spans] == wanted == [tuple(s) for s in r.private_spans]
 
 
+def test_time_grows_with_the_number_of_matches(spark):
+    seconds = []
+    for n in (20_000, 200_000):
+        docs = table(spark, [(1, " x ".join(str(i % 90 + 10) for i in range(n)))])
+        with_spans(docs, SecretFinder()).select("pattern_spans").collect()
+        begin = time.perf_counter()
+        found = with_spans(docs, SecretFinder()).select("pattern_spans").collect()
+        seconds.append(time.perf_counter() - begin)
+        assert found[0][0] == []
+    assert seconds[1] < 30 * seconds[0] + 1  # the square would be 100 times
+
+
 def test_secrets_are_learned_without_labels_and_masked(spark):
     secret = [(i, f"please keep token = \"{i:08x}9f3b1c7e5a2d{i * 31:08x}\" safe") for i in range(40)]
     plain = [(100 + i, f"see chapter 1{i:02d}2024 and build-{i}/release.txt for it") for i in range(40)]

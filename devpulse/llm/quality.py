@@ -3,6 +3,7 @@
 Repetitive text compresses too well and random text too badly. Each text is compressed with
 Zstandard as a whole and in chunks of fixed size, and both ratios must lie in the band that
 prose of that length falls into; short texts have wider bands, since they hardly compress.
+Letters of any alphabet take one byte each for this, so that scripts are judged alike.
 """
 
 from __future__ import annotations
@@ -30,9 +31,9 @@ _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 @dataclass(frozen=True)
 class Bands:
-    """Limits of the compression ratio (raw bytes by compressed bytes) for each length.
+    """Limits of the compression ratio (bytes before by bytes after) for each length.
 
-    ``lengths[i]`` is the first byte length that band ``i + 1`` holds for. A text is rejected if
+    Bytes are those of ``letters_as_bytes``. ``lengths[i]`` is the first length that band ``i + 1`` holds for. A text is rejected if
     its own ratio is out of its band, or if more than ``odd_share`` of its chunks are. The last chunk ends
     where the text does, so that every byte of a text longer than a chunk is in one.
     """
@@ -74,6 +75,21 @@ def _duplicate_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
+def letters_as_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 texts with one byte for each letter of an alphabet, and their new offsets.
+
+    Alphabets beyond ASCII (code points below U+3000) spend a second and third byte on what all
+    their letters share, and would seem repetitive. The byte that is left tells 128 letters apart.
+    Ideographs, syllables and emoji say more than a letter, and keep all their bytes.
+    """
+    keep, data = np.ones(len(data), bool), data.copy()
+    two, three = np.flatnonzero((data >= 0xC2) & (data < 0xE0)), np.flatnonzero((data >= 0xE0) & (data < 0xE3))
+    last = np.concatenate((two + 1, three + 2))
+    data[last] = 0x80 | (data[last - 1] & 1) << 6 | data[last] & 0x3F
+    keep[two] = keep[three] = keep[three + 1] = False
+    return data[keep], np.concatenate(([0], np.cumsum(keep)))[offsets]
+
+
 def _compression(raw: bytes, bands: Bands, packer: zstandard.ZstdCompressor) -> tuple[float, float]:
     """Ratio of the whole text, and the share of its chunks that are out of band."""
     if not raw:
@@ -91,13 +107,14 @@ def _measure(texts: pa.Array, bands: Bands) -> pa.Array:
     offsets, data = text_bytes(texts)
     n_words = np.diff(words.first)
     packer = zstandard.ZstdCompressor(level=bands.level)
-    whole = data.tobytes()
-    packed = [_compression(whole[a:b], bands, packer) for a, b in zip(offsets[:-1], offsets[1:])]
+    letters, ends = letters_as_bytes(data, offsets)
+    whole = letters.tobytes()
+    packed = [_compression(whole[a:b], bands, packer) for a, b in zip(ends[:-1], ends[1:])]
     ratio, odd = (np.array(x, float) for x in zip(*packed))
     code_points = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
     repeats = repeated_words(words)
     failed = (n_words < bands.min_words) | (100 * repeats > bands.max_repeat_percent * n_words)
-    fits = np.array([bands.fits(n, r) for n, r in zip(np.diff(offsets), ratio)], bool)
+    fits = np.array([bands.fits(n, r) for n, r in zip(np.diff(ends), ratio)], bool)
     columns = {
         "n_words": n_words,
         "word_chars": np.diff(np.concatenate(([0], np.cumsum(code_points[words.end] - code_points[words.start])))[words.first]),

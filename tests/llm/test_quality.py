@@ -44,6 +44,18 @@ def test_bands_drop_repetitive_and_random_text_and_keep_prose(spark):
     assert kept == {1: (False, True), 2: (False, False), 3: (False, False)}
 
 
+def test_scripts_are_judged_alike(spark):
+    rng = random.Random(3)
+    parts = "the of and to in is was for that with as his on be at by had not are but from or have an they which one you were all her".split()
+    prose = " ".join(rng.choice(parts) + rng.choice(["", "", rng.choice(parts)]) for _ in range(4000))
+    # The same made-up prose in Latin, Cyrillic and Devanagari letters.
+    alphabets = [str.maketrans({chr(97 + i): chr(first + i) for i in range(26)}) for first in (97, 0x430, 0x915)]
+    rows = measures(table(spark, [(10 * n + i, prose[:size].translate(letters)) for n, size in enumerate((700, 3000, 20_000)) for i, letters in enumerate(alphabets)]))
+    assert all(r.kept for r in rows)
+    ratio = {r.doc_id: r.ratio for r in rows}
+    assert all(abs(ratio[i] / ratio[i - i % 10] - 1) < 0.05 for i in ratio)
+
+
 def test_junk_at_the_end_is_judged(spark):
     rng = random.Random(2)
     parts = "the of and to in is was for that with as his on be at by had not are but from or have an they which one you were all her".split()

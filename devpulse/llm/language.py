@@ -22,6 +22,7 @@ from devpulse.llm.words import by_block
 
 # Letters fall into classes: a to z have their own, the others share the rest. 0 parts words.
 CLASSES = 64
+_TABLE = 1 << 22  # cells of a table of texts by trigrams, which bounds the memory of a task
 UNDETERMINED = "und"
 _RESULT = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 
@@ -54,10 +55,18 @@ def text_vectors(texts: pa.Array, dimensions: int) -> np.ndarray:
     grams = (letters[:-2] * CLASSES + letters[1:-1]) * CLASSES + letters[2:]
     inside = text[:-2] == text[2:]
     known, place = np.unique(grams[inside], return_inverse=True)
-    counts = np.bincount(text[:-2][inside] * len(known) + place, minlength=len(parts) * len(known))
+    order = np.argsort(place, kind="stable")
+    text, place = text[:-2][inside][order], place[order]
     vectors = _letter_vectors(dimensions)
-    bound = np.roll(vectors, 2, 1)[known // CLASSES**2] * np.roll(vectors, 1, 1)[known // CLASSES % CLASSES] * vectors[known % CLASSES]
-    bundled = counts.reshape(len(parts), len(known)).astype(np.float32) @ bound
+    first, second = np.roll(vectors, 2, 1), np.roll(vectors, 1, 1)
+    bundled = np.zeros((len(parts), dimensions), np.float32)
+    width = max(1, _TABLE // max(dimensions, len(parts)))  # trigrams at a time
+    for at in range(0, len(known), width):
+        some = known[at:at + width]
+        bound = first[some // CLASSES**2] * second[some // CLASSES % CLASSES] * vectors[some % CLASSES]
+        these = slice(*np.searchsorted(place, (at, at + width)))
+        counts = np.bincount(text[these] * len(some) + place[these] - at, minlength=len(parts) * len(some))
+        bundled += counts.reshape(len(parts), len(some)).astype(np.float32) @ bound
     return bundled / np.maximum(np.linalg.norm(bundled, axis=1, keepdims=True), 1e-9)
 
 

@@ -9,6 +9,7 @@ only those files get their final names, so lost executors and repeated tasks lea
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 import zlib
 from base64 import b32encode
@@ -97,6 +98,13 @@ def _revisits(records: DataFrame, archive: Archive) -> DataFrame:
     return again.mapInArrow(pack, "id long, packed long, member binary")
 
 
+def _store(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder, which may have Hadoop's names for S3 and Azure."""
+    if folder.startswith(("wasb:", "wasbs:")):
+        folder = folder.replace("wasb", "abfs", 1).replace(".blob.", ".dfs.", 1)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
 def _first_ids(sizes: DataFrame, file_bytes: int, folder: str) -> np.ndarray:
     """The first id of each file: one number a file, from running sums over ids and sizes."""
     ordered = sizes.repartitionByRange("id").select("id", "packed", F.spark_partition_id().alias("part"))
@@ -131,7 +139,7 @@ def write_archive(rows: DataFrame, folder: str, archive: Archive = Archive(), ke
         return pa.array(np.searchsorted(starts, ids.to_numpy(zero_copy_only=False), side="right") - 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = _store(folder)
         store.create_dir(f"{base}/temporary")
         name, file, sink, count, last = "", None, None, 0, None
 
@@ -158,7 +166,7 @@ def write_archive(rows: DataFrame, folder: str, archive: Archive = Archive(), ke
             yield finished()
 
     def commit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = _store(folder)
         for batch in batches:
             paths = []
             for number, name in zip(batch["file"].to_pylist(), batch["path"].to_pylist()):
@@ -217,7 +225,7 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     names = [field.split()[0] for field in _RECORDS.split(", ")]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = _store(folder)
         batch_of = lambda rows: pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
         for batch in batches:
             for path in batch["path"].to_pylist():
@@ -233,4 +241,4 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
                     yield batch_of(rows)
 
     files = spark.read.parquet(f"{folder}/manifest").select("path")
-    return files.repartition("path").mapInArrow(read, _RECORDS)
+    return files.repartition(max(1, files.count())).mapInArrow(read, _RECORDS)  # one task a file

@@ -5,9 +5,12 @@ from __future__ import annotations
 import hashlib
 import os
 from base64 import b32encode
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from devpulse.llm import warc
 from devpulse.llm.warc import Archive, read_archive, write_archive
 from tests.llm.cases import ODD_TEXTS, table
 
@@ -38,6 +41,20 @@ def test_round_trip(spark, scratch):
     assert len(files(f"{scratch}/a")) > 5 and files(f"{scratch}/a") == files(f"{scratch}/b")
 
 
+def test_each_file_is_read_by_its_own_task(spark, scratch):
+    write_archive(pages(spark, [(i, f"<p>{i}</p>" * 50) for i in range(300)]), f"{scratch}/f", Archive(file_bytes=4000))
+    parts = read_archive(spark, f"{scratch}/f").select(F.spark_partition_id()).distinct().count()
+    assert parts == len(files(f"{scratch}/f")) > 5
+
+
+def test_hadoop_names_of_stores(monkeypatch):
+    opened = []
+    monkeypatch.setattr(warc, "fs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=opened.append)))
+    for uri in ("s3a://b/x", "s3://b/x", "wasbs://c@a.blob.core.windows.net/x", "hdfs://n/x", "/x"):
+        warc._store(uri)
+    assert opened == ["s3://b/x", "s3://b/x", "abfss://c@a.dfs.core.windows.net/x", "hdfs://n/x", "/x"]
+
+
 def test_small_payloads_and_errors(spark, scratch):
     write_archive(pages(spark, [(1, "a"), (2, "a")]), f"{scratch}/c", Archive(least_shared=2))
     assert {r.type for r in read_archive(spark, f"{scratch}/c").collect()} == {"response"}

@@ -26,6 +26,10 @@ UNITS = (
     "gram grams kilogram kilograms pound pounds ounce ounces liter liters litre litres second seconds minute minutes hour hours "
     "day days week weeks month months year years dollar dollars euro euros cent cents degree degrees"
 ).split()
+NUMBERS = (
+    "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen "
+    "twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion"
+).split()
 # Common words that open sentences with a capital letter and aren't names.
 COMMON = (
     "what who whom whose which when where why how if in on at by for from to of with as and or but so then than that this "
@@ -57,7 +61,8 @@ class Match:
     broadcast_bytes: int = 32 << 20
 
 
-_UNIT_HASHES, _COMMON_HASHES = (np.sort(split_words(pa.array([" ".join(x)])).hash) for x in (UNITS, COMMON))
+_UNIT_HASHES, _NUMBER_HASHES, _COMMON_HASHES = (np.sort(split_words(pa.array([" ".join(x)])).hash) for x in (UNITS, NUMBERS, COMMON))
+_MARKS = np.isin(np.arange(256), list(b".,;:!?()[]{}\"'*_"))
 _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
 _ENDS = np.isin(np.arange(256), list(b".!?:"))
 _BREAKS = np.isin(np.arange(256), list(b"\n\r"))
@@ -70,25 +75,41 @@ def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.searchsorted(known, hashes).clip(0, len(known) - 1)] == hashes
 
 
+def _capital(cased: Words, lower: Words) -> np.ndarray:
+    """Which words begin with a capital letter of any alphabet and go on in small letters."""
+    initial = cased.data[cased.start]
+    size = 1 + (initial >= 0xC0) + (initial >= 0xE0).astype(int) + (initial >= 0xF0)
+    last = cased.end - 1
+
+    def differ(at: np.ndarray) -> np.ndarray:  # lower-casing keeps a letter's place in its word, but for a few letters
+        there = lower.start + at - cased.start
+        return cased.data[np.minimum(at, last)] != lower.data[np.minimum(there, lower.end - 1)]
+
+    first = differ(cased.start) | (size > 1) & differ(cased.start + 1) | (size > 2) & differ(cased.start + 2)
+    second = cased.start + size
+    return first & (second <= last) & (cased.data[np.minimum(second, last)] > 90) & ~differ(second) & ~differ(second + 1)
+
+
 def templates(texts: pa.Array) -> tuple[Words, dict[int, tuple[Words, np.ndarray]]]:
     """Words of the texts, and each template with the words that are placeholders there.
 
-    A word with a digit is a number, and a unit right after a number is a unit. Names differ:
+    Marks around a word don't count. A word with a digit and a number word are numbers, and a unit
+    right after a number is a unit. Names differ:
     ``WITHIN`` takes words that start with a capital letter within a sentence, ``ANYWHERE`` all
     that do, except common words, and ``PLAIN`` none. ``EXACT`` has no placeholders at all. Other words count lower-cased.
     """
-    cased, words = split_words(texts), split_words(pc.utf8_lower(texts))
+    cased, whole = split_words(texts).trimmed(_MARKS), split_words(pc.utf8_lower(texts))
+    words = whole.trimmed(_MARKS)
     n = len(words.start)
     digits = np.concatenate(([0], np.cumsum(_DIGIT[words.data])))
-    number = digits[words.end] > digits[words.start]
+    number = (digits[words.end] > digits[words.start]) | _among(words.hash, _NUMBER_HASHES)
     after = np.zeros(n, bool)
     after[1:] = number[:-1]
     unit = after & _among(words.hash, _UNIT_HASHES)
-    initial, second = cased.data[cased.start], cased.data[np.minimum(cased.start + 1, cased.end - 1)]
-    capital = (initial >= 65) & (initial <= 90) & (second > 90)  # words all in capitals aren't names
+    capital = _capital(cased, words)
     breaks = np.concatenate(([0], np.cumsum(_BREAKS[words.data])))
     starts = np.ones(n, bool)
-    starts[1:] = _ENDS[words.data[words.end[:-1] - 1]] | (breaks[words.start[1:]] > breaks[words.end[:-1]])
+    starts[1:] = _ENDS[whole.data[whole.end[:-1] - 1]] | (breaks[whole.start[1:]] > breaks[whole.end[:-1]])
     starts[words.first[:-1][np.diff(words.first) > 0]] = True
     names = {WITHIN: capital & ~starts, ANYWHERE: capital & ~_among(words.hash, _COMMON_HASHES), PLAIN: np.zeros(n, bool)}
     made = {}
@@ -168,8 +189,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, match: Match = Match()) ->
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     known = None
     if size <= match.broadcast_bytes:
-        known = np.array([r["key"] for r in wanted.select("key").distinct().collect()], np.int64).view(np.uint64)
-        known.sort()
+        known = np.sort(wanted.select("key").distinct().toArrow()["key"].to_numpy().view(np.uint64))
     found = _all_windows(docs, match, kinds, known).drop("nth", "template", "width").withColumnsRenamed({"id": "doc_id", "filled": "doc_filled"})
     wanted = wanted.withColumnsRenamed({"id": "item_id", "at": "item_at", "filled": "item_filled"})
     sizes = wanted.groupBy("item_id").agg(F.count_distinct("nth").alias("n_item"))

@@ -67,6 +67,16 @@ class Words:
         """The number of the text that each word belongs to."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
+    def trimmed(self, edge: np.ndarray) -> Words:
+        """The same words without bytes for which ``edge`` holds at their ends; one byte is left at least."""
+        start, end = self.start.copy(), self.end.copy()
+        for place, inner, step in ((start, start, 1), (end, end - 1, -1)):
+            at = np.flatnonzero(edge[self.data[inner]] & (end - start > 1))
+            while len(at):
+                place[at] += step
+                at = at[edge[self.data[place[at] - (step < 0)]] & (end[at] - start[at] > 1)]
+        return Words(self.data, start, end, _hash_words(self.data, start, end), self.first)
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Starts of all windows of ``width`` words within one text, and their hashes."""
         n = np.maximum(np.diff(self.first) - width + 1, 0)

@@ -35,6 +35,15 @@ def test_names_that_open_sentences_and_lines(spark):
     assert found(spark, docs, [story, short]) == [(0, 0), (1, 1), (2, 1), (4, 1)]
 
 
+def test_number_words_accents_and_marks(spark):
+    item = "Then Élodie gives three apples to her brother and keeps seven apples for the long way home today."
+    docs = [
+        item.replace("three", "nine").replace("seven", "12"), item.replace("Élodie", "Émile"), item.replace("apples", "apples,").replace("brother", "(brother)"),
+        item.replace("apples", "very green pears").replace("home", "back"),
+    ]
+    assert found(spark, docs, [item]) == [(0, 0), (1, 0), (2, 0)]
+
+
 def test_short_items_and_series_word_for_word(spark):
     items = ["Sort 9 3 7 1 8 2 5", "Who wrote Moby Dick?", "4 8 15 16 23", "Anna Bob Carl Dora Eve Finn Gus"]
     docs = [f"Before it. {item} And after." for item in items] + ["Sort 9 3 6 2 8 2 5", "Who wrote Jane Eyre?", "4 8 15 17 23"]

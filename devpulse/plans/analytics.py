@@ -154,18 +154,38 @@ def _actor_repo_rows(edges: DataFrame) -> DataFrame:
     return edges.groupBy("actor_login", "repo_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-# Repos with more members than this are "hot": pairs are never enumerated inside them unless
-# both actors could still reach the shared-repo threshold on hot repos alone.
-HOT_REPO_MEMBERS = 2000
+# Members of a repo are paired block by block, with about this many actors in a block.
+BLOCK_MEMBERS = 1000
 
 
-def _pair_join(rows: DataFrame) -> DataFrame:
+def _in_blocks(rows: DataFrame, block_members: int) -> DataFrame:
+    """Rows dealt so that any two members of a repo meet under one ``(repo_id, low, high)``.
+
+    Each member has its ``own`` block and is sent once to every block of the repo, its own included.
+    So the pairs of a big repo are spread over as many groups as there are pairs of blocks.
+    """
+    blocks = rows.groupBy("repo_id").agg(F.count(F.lit(1)).alias("_members")).where(F.col("_members") >= 2)
+    dealt = (
+        rows.join(blocks.select("repo_id", F.ceil(F.col("_members") / block_members).alias("_blocks")), "repo_id")
+        .withColumn("own", F.pmod(F.xxhash64("actor_login"), F.col("_blocks")))
+        .withColumn("_with", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)))
+    )
+    return dealt.select(
+        "repo_id", "actor_login", "n", "own", F.least("own", "_with").alias("low"), F.greatest("own", "_with").alias("high")
+    )
+
+
+def _pair_join(rows: DataFrame, block_members: int) -> DataFrame:
     """Pairs ``actor_a < actor_b`` on the same repo with their shared count and product sum."""
-    a = rows.select(F.col("actor_login").alias("actor_a"), "repo_id", F.col("n").alias("na"))
-    b = rows.select(F.col("actor_login").alias("actor_b"), "repo_id", F.col("n").alias("nb"))
+    dealt = _in_blocks(rows, block_members)
+    group = ["repo_id", "low", "high"]
+    a = dealt.select(*group, F.col("actor_login").alias("actor_a"), F.col("n").alias("na"), F.col("own").alias("own_a"))
+    b = dealt.select(*group, F.col("actor_login").alias("actor_b"), F.col("n").alias("nb"), F.col("own").alias("own_b"))
+    # Two members of one block meet wherever that block goes; only its meeting with itself counts.
+    once = (F.col("own_a") != F.col("own_b")) | (F.col("low") == F.col("high"))
     return (
-        a.join(b, "repo_id")
-        .where(F.col("actor_a") < F.col("actor_b"))
+        a.join(b, group)
+        .where((F.col("actor_a") < F.col("actor_b")) & once)
         .groupBy("actor_a", "actor_b")
         .agg(
             F.count(F.lit(1)).alias("shared_repos"),
@@ -175,75 +195,58 @@ def _pair_join(rows: DataFrame) -> DataFrame:
 
 
 def collaborator_pair_stats(
-    edges: DataFrame, min_repos: int = 3, hot_repo_members: int = HOT_REPO_MEMBERS
+    edges: DataFrame, min_repos: int = 3, block_members: int = BLOCK_MEMBERS
 ) -> DataFrame:
     """Every unordered pair (``actor_a < actor_b``) sharing at least ``min_repos`` repos.
 
     ``combined_contributions`` counts joined edge rows: each shared repo adds the product of the
-    two actors' edge counts there. The result is exact and the work follows the output, not the
-    square of the biggest repo:
-
-    * edges collapse to one row per actor and repo; actors on fewer than ``min_repos`` repos and
-      repos left with one actor are dropped (they cannot form a qualifying pair);
-    * pairs are enumerated inside ordinary repos only (at most ``hot_repo_members`` members);
-    * each such candidate pair adds its shared hot repos by intersecting the two actors' small
-      maps of hot repo -> edge count;
-    * a pair sharing no ordinary repo qualifies only through ``min_repos`` hot repos, so hot repos
-      are enumerated only among actors on at least that many hot repos.
+    two actors' edge counts there. The result is exact, and big repos cost little:
+
+    * edges collapse to one row per actor and repo; actors on fewer than ``min_repos`` repos
+      cannot form a qualifying pair and are dropped;
+    * each actor's ``min_repos - 1`` biggest repos are set aside. Two actors who share enough repos
+      share one that neither has set aside, so only those repos are searched for pairs, and a
+      repo that is among most members' biggest yields few;
+    * for each pair found, the repos set aside by one of the two are looked up in the other's.
+      That is the one whose smallest such repo is smaller: all shared repos below it have been counted.
     """
-    rows = _actor_repo_rows(edges)
-    if min_repos > 1:
-        active = rows.groupBy("actor_login").agg(F.count(F.lit(1)).alias("_repos")).where(
-            F.col("_repos") >= min_repos
-        )
-        rows = rows.join(active.select("actor_login"), "actor_login", "left_semi")
-    sizes = rows.groupBy("repo_id").agg(F.count(F.lit(1)).alias("_members")).where(
-        F.col("_members") >= 2
-    )
-    rows = rows.join(sizes, "repo_id")
-    is_hot = F.col("_members") > F.lit(hot_repo_members)
-    ordinary = rows.where(~is_hot).drop("_members")
-    hot = rows.where(is_hot).drop("_members")
-
-    hot_maps = hot.groupBy("actor_login").agg(
-        F.map_from_entries(F.collect_list(F.struct("repo_id", "n"))).alias("hot")
-    )
-    empty = F.create_map().cast("map<bigint,bigint>")
-    ma = F.coalesce(F.col("hot_a"), empty)
-    mb = F.coalesce(F.col("hot_b"), empty)
-    both = F.array_intersect(F.map_keys(ma), F.map_keys(mb))
-    hot_product = F.aggregate(
-        both, F.lit(0).cast("bigint"), lambda acc, k: acc + F.element_at(ma, k) * F.element_at(mb, k)
-    )
-    candidates = (
-        _pair_join(ordinary)
-        .join(hot_maps.select(F.col("actor_login").alias("actor_a"), F.col("hot").alias("hot_a")),
-              "actor_a", "left")
-        .join(hot_maps.select(F.col("actor_login").alias("actor_b"), F.col("hot").alias("hot_b")),
-              "actor_b", "left")
+    rows = _actor_repo_rows(edges.where(F.col("actor_login").isNotNull() & F.col("repo_id").isNotNull()))
+    aside = max(min_repos, 1) - 1
+    if not aside:
+        return _pair_join(rows, block_members)
+    active = rows.groupBy("actor_login").agg(F.count(F.lit(1)).alias("_repos")).where(F.col("_repos") >= min_repos)
+    rows = rows.join(active.select("actor_login"), "actor_login", "left_semi")
+    sizes = rows.groupBy("repo_id").agg(F.count(F.lit(1)).alias("_members"))
+    rows = rows.join(sizes, "repo_id").withColumn("size", F.struct("_members", "repo_id"))
+
+    biggest = Window.partitionBy("actor_login").orderBy(F.desc("size"))
+    tops = (
+        rows.withColumn("_rank", F.row_number().over(biggest)).where(F.col("_rank") <= aside)
+        .groupBy("actor_login").agg(F.min("size").alias("least"), F.collect_list(F.struct("repo_id", "n")).alias("top"))
+    )
+    found = _pair_join(
+        rows.join(tops.select("actor_login", "least"), "actor_login").where(F.col("size") < F.col("least")).select("actor_login", "repo_id", "n"),
+        block_members,
+    )
+    side = lambda x: tops.select(F.col("actor_login").alias(f"actor_{x}"), F.struct("least", "top").alias(x))
+    a_first = F.col("a.least") <= F.col("b.least")
+    lookups = (
+        found.join(side("a"), "actor_a").join(side("b"), "actor_b")
         .select(
-            "actor_a",
-            "actor_b",
-            (F.col("shared_repos") + F.size(both)).alias("shared_repos"),
-            (F.col("combined_contributions") + hot_product).alias("combined_contributions"),
+            "actor_a", "actor_b",
+            F.when(a_first, F.col("actor_b")).otherwise(F.col("actor_a")).alias("actor_login"),
+            F.explode(F.when(a_first, F.col("a.top")).otherwise(F.col("b.top"))).alias("_top"),
         )
+        .select("actor_a", "actor_b", "actor_login", F.col("_top.repo_id").alias("repo_id"), F.col("_top.n").alias("_n"))
     )
-
-    hot_active = hot.groupBy("actor_login").agg(F.count(F.lit(1)).alias("_hot")).where(
-        F.col("_hot") >= max(min_repos, 1)
-    )
-    hot_only = _pair_join(hot.join(hot_active.select("actor_login"), "actor_login", "left_semi")).join(
-        candidates.select("actor_a", "actor_b"), ["actor_a", "actor_b"], "left_anti"
+    others = lookups.join(rows.select("actor_login", "repo_id", "n"), ["actor_login", "repo_id"]).select(
+        "actor_a", "actor_b", F.lit(1).cast("bigint").alias("shared_repos"), (F.col("_n") * F.col("n")).alias("combined_contributions")
     )
     return (
-        candidates.unionByName(hot_only)
+        found.unionByName(others)
+        .groupBy("actor_a", "actor_b")
+        .agg(F.sum("shared_repos").alias("shared_repos"), F.sum("combined_contributions").alias("combined_contributions"))
         .where(F.col("shared_repos") >= min_repos)
-        .select(
-            "actor_a",
-            "actor_b",
-            F.col("shared_repos").cast("bigint").alias("shared_repos"),
-            F.col("combined_contributions").cast("bigint").alias("combined_contributions"),
-        )
     )
 
 

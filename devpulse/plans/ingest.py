@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,20 +137,9 @@ def ingest_files(
         return None
     committed = lake.committed_keys()
 
-    raw = ArchiveStages(todo, bot_patterns, rules)
-    decoded = raw.decoded.persist(StorageLevel.MEMORY_AND_DISK)
     lines_path = lake.staging_path("lines", key)
-    audit_path = lake.staging_path("audit", key)
-    try:
-        lk.run_concurrently([
-            lambda: raw.staging_frame().write.mode("overwrite").parquet(lines_path),
-            lambda: raw.audit.write.mode("overwrite").parquet(audit_path),
-        ])
-    finally:
-        decoded.unpersist()
-    stages = ArchiveStages.from_staged(
-        spark.read.parquet(lines_path), spark.read.parquet(audit_path), bot_patterns, rules
-    )
+    ArchiveStages(todo, bot_patterns, rules).staging_frame().write.mode("overwrite").parquet(lines_path)
+    stages = ArchiveStages.from_staged(spark.read.parquet(lines_path), bot_patterns, rules)
 
     # Deduplicate within the batch once and stage the result: its row count (read from Parquet
     # metadata) bounds the batch keys, which decides how they meet the stored tables.
@@ -199,5 +187,4 @@ def ingest_files(
     for path in staged_paths.values():
         lk.remove_own_path(spark, path)
     lk.remove_own_path(spark, lines_path)
-    lk.remove_own_path(spark, audit_path)
     return key

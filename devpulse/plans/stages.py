@@ -2,9 +2,9 @@
 
 ``ArchiveStages`` wires the stages once: decode (the only Python step) -> parse -> validate ->
 fallback flag -> normalise, and exposes every intermediate, so each derived table is a
-projection of the same checked lines. Ingest jobs write ``flagged`` and ``audit`` once to a
-staging table (:meth:`ArchiveStages.from_staged`) and fan that out to the four tables, the
-ledger, the quarantine and the metrics, so files are inflated and parsed only once.
+projection of the same checked lines. Jobs write the checked lines and the files' statuses in
+one pass to one Parquet table (:meth:`ArchiveStages.from_staged`) and fan that out to the four
+tables, the ledger, the quarantine and the metrics, each of which reads only its own columns.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +20,7 @@ from devpulse.operators import dedup, normalize, parse, quality
 from devpulse.operators.normalize import EventRule
 from devpulse.sources import archive
 from devpulse.sources.archive import STATUS_COMPLETE, STATUS_TRUNCATED
-from devpulse.sources.lake import run_concurrently
-from devpulse.session import checkpoint_root
+from devpulse.session import work_dir
 from devpulse.sources.windows import WINDOW_END, WINDOW_START
 
 
@@ -49,41 +47,32 @@ class ArchiveStages:
     bot_patterns: Sequence[str]
     rules: Iterable[EventRule] | None = None
     keep: tuple[str, ...] = (STATUS_COMPLETE, STATUS_TRUNCATED)
-    staged_flagged: DataFrame | None = field(default=None, repr=False)
-    staged_audit: DataFrame | None = field(default=None, repr=False)
+    staged_rows: DataFrame | None = field(default=None, repr=False)
 
     @classmethod
     def from_staged(
         cls,
-        flagged: DataFrame,
-        audit: DataFrame,
+        rows: DataFrame,
         bot_patterns: Sequence[str],
         rules: Iterable[EventRule] | None = None,
     ) -> "ArchiveStages":
-        """Stages whose checked lines and file statuses were already written and read back."""
-        return cls(None, bot_patterns, rules, staged_flagged=flagged, staged_audit=audit)
+        """Stages whose :meth:`staging_frame` was already written and read back."""
+        return cls(None, bot_patterns, rules, staged_rows=rows)
 
     def materialize(self) -> "ArchiveStages":
         """Check every line once and cut the lineage there.
 
-        The checked lines and file statuses are checkpointed to the session's shared
-        checkpoint folder; later stages read them as stored columns. Without this cut, filters
+        The checked lines and file statuses are written as Parquet below the session's shared
+        checkpoint folder; later stages read the columns they need. Without this cut, filters
         on derived columns (valid rows, fallen-back events) are pushed down with the whole
         JSON validation inlined into each reference, and plans grow by orders of magnitude.
         """
-        if self.staged_flagged is not None:
+        if self.staged_rows is not None:
             return self
-        checkpoint_root(self.landed.sparkSession)
-        decoded = self.decoded.persist(StorageLevel.MEMORY_AND_DISK)
-        cut: dict[str, DataFrame] = {}
-        try:
-            run_concurrently([
-                lambda: cut.__setitem__("flagged", self.staging_frame().checkpoint(eager=True)),
-                lambda: cut.__setitem__("audit", self.audit.checkpoint(eager=True)),
-            ])
-        finally:
-            decoded.unpersist()
-        return ArchiveStages.from_staged(cut["flagged"], cut["audit"], self.bot_patterns, self.rules)
+        spark = self.landed.sparkSession
+        path = work_dir(spark, "archive")
+        self.staging_frame().write.parquet(path)
+        return ArchiveStages.from_staged(spark.read.parquet(path), self.bot_patterns, self.rules)
 
     @cached_property
     def resolved_rules(self) -> dict[str, EventRule]:
@@ -95,9 +84,7 @@ class ArchiveStages:
 
     @cached_property
     def audit(self) -> DataFrame:
-        if self.staged_audit is not None:
-            return self.staged_audit
-        return archive.audit_rows(self.decoded)
+        return archive.audit_rows(self.decoded if self.staged_rows is None else self.staged_rows)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -107,10 +94,11 @@ class ArchiveStages:
     def staged(self) -> DataFrame | None:
         """The staged checked lines with the payload text derived again from the stored variant
         (staging keeps the payload once; readers that never use the text never compute it)."""
-        if self.staged_flagged is None:
+        if self.staged_rows is None:
             return None
         ok = F.col("reject_stage").isNull()
-        return self.staged_flagged.withColumn("payload_json", F.when(ok, F.to_json("payload")))
+        lines = self.staged_rows.where(F.col("line_no").isNotNull()).drop(*archive.FILE_COLUMNS)
+        return lines.withColumn("payload_json", F.when(ok, F.to_json("payload")))
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -133,23 +121,23 @@ class ArchiveStages:
         """Every salvaged line with its reject stage, envelope and ``fell_back`` flag."""
         if self.staged is not None:
             return self.staged
-        return normalize.with_fallback(self.validated, self.resolved_rules).withColumn(
+        return self._with_fallback(self.validated)
+
+    def _with_fallback(self, validated: DataFrame) -> DataFrame:
+        return normalize.with_fallback(validated, self.resolved_rules).withColumn(
             "fell_back", F.coalesce(F.col("fell_back"), F.lit(False))
         )
 
     def staging_frame(self) -> DataFrame:
-        """The columns of :attr:`flagged` worth staging: helper columns and the payload text
-        dropped (it is derived again from the variant), and the raw line kept only for
-        rejected rows (valid rows carry their parsed payload instead)."""
-        cols = [c for c in self.flagged.columns if not c.startswith("_") and c != "payload_json"]
-        return self.flagged.select(
-            *[
-                F.when(F.col("reject_stage").isNotNull(), F.col("line")).alias("line")
-                if c == "line"
-                else F.col(c)
-                for c in cols
-            ]
-        )
+        """Every checked line, and one row without ``line_no`` per file that tells its status.
+
+        Both come from one pass over the files. Helper columns and the payload text are dropped
+        (the text is derived again from the variant), and the raw line is kept only for rejected
+        rows (valid rows carry their parsed payload instead).
+        """
+        rows = self._with_fallback(parse.validate_envelope(parse.parse_lines(self.decoded)))
+        cols = [c for c in rows.columns if not c.startswith("_") and c not in ("payload_json", "line")]
+        return rows.select(*cols, F.when(F.col("reject_stage").isNotNull(), F.col("line")).alias("line"))
 
     @cached_property
     def valid(self) -> DataFrame:

@@ -103,6 +103,9 @@ def archive_objects(landed: DataFrame) -> DataFrame:
     return landed.withColumn("file_hour", hour).where(F.col("file_hour").isNotNull())
 
 
+# What only the last row of each file holds.
+FILE_COLUMNS = ("status", "lines", "compressed_bytes")
+
 _DECODED_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),

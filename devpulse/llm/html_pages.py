@@ -1,7 +1,8 @@
 """Labelled pages from which main-text extraction learns; all were made up for this purpose.
 
 ``data-is`` marks the text below an element as ``main`` or ``rest``, the nearest mark above
-counting. The pages vary in how they mark up menus, notices, adverts, forms and comments.
+counting. The pages vary in how they mark up menus, notices, adverts, forms and comments;
+some have no class names, no sections or nothing but the text.
 """
 
 LABELLED_PAGES = (
@@ -47,4 +48,40 @@ LABELLED_PAGES = (
     oven</dd></dl><figure><figcaption>A green bead</figcaption></figure></div><div class=sidebar><h3>Tags</h3><a href=/g>glass</a> <a
     href=/h>history</a><p>Follow us for more stories like this one.</p></div></div><div class=promo><p>Our book on glass is out now, order
     it today.</p></div><footer><a href=/p>Privacy</a></footer></body></html>""",
+    """<html><body data-is=rest><nav><a href=/>Start</a> <a href=/r>Reports</a></nav><article data-is=main><header><h1>The bridge opens in
+    spring</h1><p>By the city desk, 4 March</p></header><p>The new bridge over the canal will open in April, three months earlier than planned, the builders
+    said.</p><p>Buses go first.</p><ul><li><a href=/b1>Map of the new bus lines</a></li><li><a href=/b2>Plan of the bridge</a></li><li><a href=/b3>Report of the
+    builders</a></li></ul><p>Cars may cross from May on, once the lights work.</p><footer><p>Corrected on 5 March: the bridge has two lanes.</p></footer></article>
+    <footer><p>&copy; City desk</p></footer></body></html>""",
+    """<html><body data-is=main><h1>How to sharpen a knife</h1><p>Wet the stone.</p><p>Hold the blade at a low angle and draw it towards you, ten times on each
+    side, without pressing.</p><p>Wipe it dry.</p></body></html>""",
+    """<html><body data-is=main><p>This page moved here from my old site.</p><p>I collect maps of railways that no longer run, and you may use all of them.</p></body></html>""",
+    """<html><body data-is=rest><div><a href=/>Home</a> <a href=/m>Music</a> <a href=/k>Contact</a></div><div data-is=main><h1>Strings and wood</h1><div>A violin has about
+    seventy parts.</div><div>Most of them are made of maple and spruce, which grow slowly in the cold and so have narrow rings.</div><div>Glue holds it together.</div></div>
+    <div>&copy; 2019 Workshop</div></body></html>""",
+    """<html><body data-is=rest><table><tr><td><a href=/1>Page one</a><br><a href=/2>Page two</a><br><a href=/3>Guest book</a></td><td data-is=main><h2>My garden in June</h2>The roses
+    are out, and the beans have reached the top of their poles.<p>It rained for a week.<p>Next month I will show the pond, if the frogs let me near it.</td></tr></table>
+    <center><a href=/top>Back to top</a></center></body></html>""",
+    """<html><body data-is=rest><div id=navigation><ul><li><a href=/d>Documents</a></li><li><a href=/q>Questions</a></li></ul></div><div id=main><div class=text data-is=main><h1>Install
+    the pump</h1><ol><li>Close the tap.</li><li>Take off the cover.</li><li>Put the pump in its place and turn the four screws until they hold.</li></ol><pre>pump --test</pre><p>See also
+    <a href=/v>the valve</a> and <a href=/f>the filter</a>.</p><table><tr><th>Part</th><th>Size</th></tr><tr><td>Screw</td><td>4 mm</td></tr></table></div><div class=social><a
+    href=/s>Share this page</a></div></div><div id=copyright>Pump works. All rights reserved.</div></body></html>""",
+    """<html><body data-is=rest><header><a href=/>Kino</a><form class=search><label>Suche</label></form></header><article data-is=main><h1>Ein Film über den Winter</h1><p>Der Film beginnt im
+    Schnee, und lange sagt niemand ein Wort.</p><p>Das ist schön.</p><h2>Die Musik</h2><p>Sie kommt erst spät, dann aber so laut, dass man den Schnee vergisst.</p></article><section
+    class=reply><h2>Kommentare</h2><p>Mir war er zu lang, aber die Bilder sind gut.</p></section><footer>Impressum</footer></body></html>""",
+    """<html><body data-is=rest><nav><a href=/>首页</a><a href=/n>新闻</a></nav><div class=article data-is=main><h1>湖边的春天</h1><p>今年的花开得很早。</p><p>湖边的树都绿了，孩子们在草地上放风筝，老人坐在长椅上晒太阳。</p></div><footer>版权所有</footer></body></html>""",
+    """<html><body data-is=rest><header><a href=/>Harbour radio</a></header><article data-is=main><header><h1>Fog on the coast</h1></header><p>Ships wait outside the harbour until the fog
+    lifts.</p><footer>By our weather desk</footer></article><footer>&copy; Harbour radio</footer></body></html>""",
+    """<html><body data-is=rest><nav><a href=/>Home</a> <a href=/all>All notes</a></nav><div><article data-is=main><h1>Ink</h1><p>Black ink is made of soot and gum.</p></article></div></body></html>""",
+    """<html><body data-is=rest><ul><li><a href=/>Home</a></li><li><a href=/w>Work</a></li></ul><section data-is=main><header><h2>Night trains</h2><p>Updated in May</p></header><p>Four night trains run
+    to the south again.</p><p>Beds must be booked a week ahead, seats can be bought on the train.</p><footer><p>Thanks to all who sent corrections.</p></footer></section></body></html>""",
+    """<html><body data-is=main><h1>Notes on bees</h1><p>They fly from March on.</p><ul><li>Keep the hive dry.</li><li>Leave them half of the honey.</li></ul></body></html>""",
+    """<html><body data-is=rest><div><a href=/>Start</a> | <a href=/a>Archive</a></div><div data-is=main><h2>A walk by the river</h2><div>The path starts behind the mill.</div><div>After an hour you reach
+    a bridge, where you can turn back or go on to the lake.</div></div><div><a href=/i>Imprint</a></div></body></html>""",
+    """<html><body data-is=main><div>We are closed on Monday.</div><div>From Tuesday on the workshop is open again, and bicycles that were left here can be fetched.</div></body></html>""",
+    """<html><body data-is=main><div><h1>Salt from the sea</h1></div><div>Sea water is led into flat ponds, where sun and wind dry it for some weeks until white crusts form.</div><div>Workers rake
+    the salt into heaps and leave it to drain before it is carried to the barn, washed, ground and packed.</div><div>The best comes in August.</div><div>Rain ruins it.</div></body></html>""",
+    """<html><body data-is=rest><div><div><a href=/>Home</a></div><div><a href=/t>Texts</a></div></div><div data-is=main><div>The lighthouse keeper</div><div>He climbed the stairs every evening at six, lit the lamp,
+    and wrote the weather into a book that nobody but him ever opened in all those years.</div><div>Then he slept.</div><div>When the lamp was replaced by an electric one, he stayed on to look after the
+    garden and the boat.</div></div><div><a href=/t2>Next text</a></div></body></html>""",
 )

@@ -257,45 +257,65 @@ def collaborator_pairs(edges: DataFrame, min_repos: int = 3, n: int = 10) -> Dat
     ).limit(n)
 
 
+# Actors of one home repo are numbered in parts of about this many, so that no task sorts them all.
+NUMBERED_TOGETHER = 100_000
+
+
+def _member_words(members: DataFrame) -> DataFrame:
+    """Actors with a place in a bitmap: ``actor_login, home, home_size, word, bit``.
+
+    An actor's home is their biggest repo. Each word of 64 bits holds actors of one home, so
+    members of a repo mostly share words. A word is known by its home and number.
+    """
+    sizes = members.groupBy("repo_id").agg(F.count(F.lit(1)).alias("size"))
+    homes = members.join(sizes, "repo_id").groupBy("actor_login").agg(F.max(F.struct("size", "repo_id")).alias("_home"))
+    parts = F.ceil(F.col("home_size") / NUMBERED_TOGETHER)
+    numbered = Window.partitionBy("home", "_part").orderBy("actor_login")
+    return (
+        homes.select("actor_login", F.col("_home.repo_id").alias("home"), F.col("_home.size").alias("home_size"))
+        .withColumn("_part", F.pmod(F.xxhash64("actor_login"), parts))
+        .withColumn("_nth", F.row_number().over(numbered) - 1)
+        .select(
+            "actor_login", "home", "home_size",
+            (F.floor(F.col("_nth") / 64) * parts + F.col("_part")).alias("word"),
+            F.expr("shiftleft(1L, _nth % 64)").alias("bit"),
+        )
+    )
+
+
 def collaborator_degree(edges: DataFrame) -> DataFrame:
     """Repos per contributor and the number of distinct other actors sharing one of them.
 
-    Exact without enumerating every pair of a big repo: an actor's collaborators are all other
-    members of their largest repo plus the members of their other repos who are not in it. Only
-    the non-largest repos of each actor are expanded into candidate pairs, so a hot repo that
-    is most members' largest repo is counted in closed form.
+    Exact, without forming pairs of actors. Members of a repo are bits in words of 64:
+
+    * all other members of an actor's biggest repo count at once, by that repo's size;
+    * the words of their other repos are combined with a bitwise or, and bits of members of the
+      biggest repo are cleared before the rest are counted.
+
+    Rows without a login or repo link nobody.
     """
-    members = edges.select("actor_login", "repo_id").distinct()
-    sizes = members.groupBy("repo_id").agg(F.count(F.lit(1)).alias("_m"))
-    sized = members.join(sizes, "repo_id")
-    largest = sized.groupBy("actor_login").agg(
-        F.count(F.lit(1)).alias("repos"),
-        F.min_by(F.struct("repo_id", "_m"), F.struct(-F.col("_m"), F.col("repo_id"))).alias("_big"),
-    ).select("actor_login", "repos", F.col("_big.repo_id").alias("_big_repo"),
-             F.col("_big._m").alias("_big_size"))
-    others = members.join(largest.select("actor_login", "_big_repo"), "actor_login").where(
-        F.col("repo_id") != F.col("_big_repo")
-    )
-    candidates = others.alias("o").join(
-        members.alias("m"), F.col("o.repo_id") == F.col("m.repo_id")
-    ).select(
-        F.col("o.actor_login").alias("actor_login"),
-        F.col("o._big_repo").alias("_big_repo"),
-        F.col("m.actor_login").alias("other"),
-    )
-    outside_big = candidates.join(
-        members.select(F.col("actor_login").alias("other"), F.col("repo_id").alias("_big_repo")),
-        ["other", "_big_repo"],
-        "left_anti",
-    )
-    extra = outside_big.select("actor_login", "other").distinct().groupBy("actor_login").agg(
-        F.count(F.lit(1)).alias("_extra")
-    )
-    return largest.join(extra, "actor_login", "left").select(
-        F.col("actor_login").alias("actor"),
-        F.col("repos").cast("bigint").alias("repos"),
-        (F.col("_big_size") - 1 + F.coalesce(F.col("_extra"), F.lit(0))).cast("bigint")
-        .alias("collaborators"),
+    rows = edges.select("actor_login", "repo_id").distinct()
+    members = rows.dropna()
+    placed = members.join(_member_words(members), "actor_login")
+    words = placed.groupBy("repo_id", "home", "word").agg(F.bit_or("bit").alias("bits"))
+    others = placed.where(F.col("repo_id") != F.col("home")).select("actor_login", "repo_id", F.col("home").alias("biggest"))
+    met = others.join(words, "repo_id").groupBy("actor_login", "biggest", "home", "word").agg(F.bit_or("bits").alias("bits"))
+    counted = words.select(F.col("repo_id").alias("biggest"), "home", "word", F.col("bits").alias("_counted"))
+    further = (
+        met.join(counted, ["biggest", "home", "word"], "left")
+        .groupBy("actor_login")
+        .agg(F.sum(F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("_counted", F.lit(0).cast("bigint")))))).alias("_further"))
+    )
+    at_home = placed.where(F.col("repo_id") == F.col("home")).select("actor_login", (F.col("home_size") - 1).alias("_at_home"))
+    return (
+        rows.groupBy("actor_login").agg(F.count(F.lit(1)).alias("repos"))
+        .join(at_home, "actor_login", "left")
+        .join(further, "actor_login", "left")
+        .select(
+            F.col("actor_login").alias("actor"),
+            "repos",
+            (F.coalesce("_at_home", F.lit(0)) + F.coalesce("_further", F.lit(0))).cast("bigint").alias("collaborators"),
+        )
     )
 
 

@@ -36,9 +36,6 @@ STATUS_CORRUPT = "corrupt"
 
 # Decompressed bytes are inflated in slices of this size, so one huge file never sits in memory.
 _INFLATE_CHUNK = 4 << 20
-# Lines of a file are held back until its checksum is known, up to this many bytes; bigger
-# files are inflated a second time instead of being buffered whole.
-_HOLD_BACK_LIMIT = 64 << 20
 # Rows per emitted Arrow batch.
 _BATCH_ROWS = 8192
 
@@ -199,29 +196,19 @@ _ARROW_SCHEMA = pa.schema(
 def _decode_file(content: bytes, keep: tuple[str, ...]):
     """Return ``(status, lines)`` for one object; ``lines`` iterates ``(line_no, line)``.
 
-    Lines are held back until the checksum is known, because a corrupt file must give none.
-    A file whose lines exceed the hold-back limit is inflated a second time instead.
+    No line may leave before the checksum is known, because a corrupt file must give none. Until
+    then the inflated text waits in a fast compression, about as small as the object itself, so a file
+    of any size is inflated once.
     """
     inflater = _Inflater(content)
-    held: list[tuple[int, bytes]] = []
-    held_bytes = 0
-    overflow = False
     try:
-        for line_no, line in _split_lines(inflater):
-            if not overflow:
-                held.append((line_no, line))
-                held_bytes += len(line)
-                if held_bytes > _HOLD_BACK_LIMIT:
-                    overflow = True
-                    held = []
-        status = STATUS_COMPLETE if inflater.complete else STATUS_TRUNCATED
+        held = [(len(piece), pa.compress(piece, codec="zstd")) for piece in inflater]
     except zlib.error:
         return STATUS_CORRUPT, iter(())
+    status = STATUS_COMPLETE if inflater.complete else STATUS_TRUNCATED
     if status not in keep:
         return status, iter(())
-    if overflow:
-        return status, _split_lines(_Inflater(content))
-    return status, iter(held)
+    return status, _split_lines(pa.decompress(piece, size, codec="zstd", asbytes=True) for size, piece in held)
 
 
 def _decoder(keep: tuple[str, ...]):

@@ -198,3 +198,17 @@ def test_checksum_is_verified():
     with pytest.raises(zlib.error):
         zlib.decompress(bytes(data), 31)
     assert bf.decode(bytes(data))[0] == "corrupt"
+
+
+def test_large_objects_are_inflated_once(monkeypatch):
+    line = b'{"id": "' + b"x" * 1000 + b'"}'
+    whole = gzip.compress(b"\n".join([line] * 80_000), 1, mtime=0)  # 81 MB of lines
+    corrupt = whole[:-8] + b"\0" * 8
+    seen = []
+    inflate = archive._Inflater.__iter__
+    monkeypatch.setattr(archive._Inflater, "__iter__", lambda self: seen.append(1) or inflate(self))
+    both = (archive.STATUS_COMPLETE, archive.STATUS_TRUNCATED)
+    for content, status, count in ((whole, "complete", 80_000), (corrupt, "corrupt", 0), (whole[:-8], "truncated", 80_000)):
+        found, lines = archive._decode_file(content, both)
+        assert (found, sum(text == line for _, text in lines)) == (status, count)
+    assert len(seen) == 3

@@ -9,6 +9,7 @@ expressions and Spark's own learner, without Python workers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import exp, log
 
@@ -65,6 +66,38 @@ def _places(text: Column, pattern: str) -> Column:
     return F.transform(matches, lambda m: F.struct(m.value.alias("value"), (m.end - F.length(m.value)).alias("start"), m.end.alias("end")))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression that uses a value several times but computes it once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_max(values: Column) -> Column:
+    """The largest value so far at each place of an array, by doubling the reach."""
+    def step(found: Column, reach: Column) -> Column:
+        longer = F.transform(found, lambda x, i: F.greatest(x, F.get(found, i - reach)))
+        return F.when(reach < F.size(found), longer).otherwise(found)
+
+    return F.aggregate(F.array(*[F.lit(1 << bit) for bit in range(31)]), values, step)
+
+
+def _apart(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of the others, in order. Time grows with their number, not its square."""
+    marked = lambda part, other: F.transform(part, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"), F.lit(other).alias("other")))
+
+    def alone(line: Column) -> Column:
+        ended = _running_max(F.transform(line, lambda s: F.when(s.other, s.end).otherwise(0)))
+        # From the back, the nearest start of another span is the largest negative one.
+        starts = F.reverse(_running_max(F.reverse(F.transform(line, lambda s: F.when(s.other, -s.start).otherwise(-(2**31 - 1))))))
+        placed = F.zip_with(F.arrays_zip(line.alias("span"), ended.alias("ended")), starts, lambda x, start: F.struct(x.span.alias("span"), x.ended.alias("ended"), (-start).alias("next")))
+        kept = F.filter(placed, lambda x: ~x.span.other & (x.ended <= x.span.start) & (x.next >= x.span.end))
+        return F.transform(kept, lambda x: F.struct(x.span.kind.alias("kind"), x.span.start.alias("start"), x.span.end.alias("end")))
+
+    both = lambda found: F.when((F.size(found) == 0) | (F.size(others) == 0), found).otherwise(
+        _let(F.array_sort(F.concat(marked(found, False), marked(others, True))), alone)
+    )
+    return _let(spans, both)
+
+
 def _luhn(digits: Column) -> Column:
     """Whether a string of digits passes the Luhn check."""
     def weighed(c: Column, i: Column) -> Column:
@@ -189,20 +222,29 @@ def with_spans(docs: DataFrame, finder: SecretFinder, text: str = "text") -> Dat
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     found = docs.withColumn("pattern_spans", F.concat(*[pattern_spans(whole, kind) for kind in PATTERNS]))
-    overlaps = lambda a: F.exists("pattern_spans", lambda b: (a.start < b.end) & (b.start < a.end))
-    return found.withColumn("private_spans", F.concat("pattern_spans", F.filter(finder.spans(whole), lambda a: ~overlaps(a))))
+    return found.withColumn("private_spans", F.concat("pattern_spans", _apart(finder.spans(whole), F.col("pattern_spans"))))
+
+
+# Parts of a text are cut from blocks of this many code points, since counting starts at a string's beginning.
+_BLOCK = 4096
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; of overlapping spans the first."""
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    """The text with each span replaced by its kind in brackets.
 
-    def step(done: Column, s: Column) -> Column:
-        kept = F.substring(text, done.at + 1, s.start - done.at)
-        parts = F.concat(done.parts, F.array(kept, F.concat(F.lit("["), F.upper(s.kind), F.lit("]"))))
-        inside = s.start < done.at
-        return F.struct(F.when(inside, done.at).otherwise(s.end).alias("at"), F.when(inside, done.parts).otherwise(parts).alias("parts"))
+    Of overlapping spans, the later ones stand for what the earlier ones leave, so nothing private stays.
+    """
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / _BLOCK).cast("int")
+        part = F.array_join(F.slice(blocks, first + 1, F.floor(end / _BLOCK).cast("int") - first + 1), "")
+        return F.when(end > start, F.substring(part, start - first * _BLOCK + 1, end - start)).otherwise("")
+
+    def replaced(x: Column) -> Column:
+        done = lambda i: F.coalesce(F.get(x.ended, i - 1), F.lit(0))
+        parts = F.transform(x.spans, lambda s, i: F.when(s.end > done(i), F.concat(between(x.blocks, done(i), s.start), F.lit("["), F.upper(s.kind), F.lit("]"))).otherwise(""))
+        return F.concat(F.array_join(parts, ""), between(x.blocks, F.element_at(x.ended, -1), F.length(text)))
 
-    ending = lambda done: F.concat(F.array_join(done.parts, ""), F.substring(text, done.at + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, begin, step, ending)).otherwise(text)
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0))
+    known = _let(ordered, lambda o: F.struct(o.alias("spans"), _running_max(F.transform(o, lambda s: s.end)).alias("ended"), blocks.alias("blocks")))
+    return F.when(F.size(spans) > 0, _let(known, replaced)).otherwise(text)

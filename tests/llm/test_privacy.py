@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 import time
+from random import Random
 
 from pyspark.sql import functions as F
 
 from devpulse.llm import privacy
-from devpulse.llm.privacy import SecretFinder, agreed, masked, with_spans
+from devpulse.llm.privacy import SPAN, SecretFinder, _apart, agreed, masked, with_spans
 from tests.llm.cases import odd_rows, table
 
 
@@ -52,6 +53,36 @@ def test_time_grows_with_the_number_of_matches(spark):
     assert seconds[1] < 30 * seconds[0] + 1  # the square would be 100 times
 
 
+def test_masks_and_overlaps_against_plain_python(spark):
+    random = Random(3)
+    rows = []
+    for i in range(60):
+        text = "".join(random.choice("aé😀\n b") for _ in range(random.choice([0, 30, 5000, 13_000])))
+        spans = lambda kind, n: [(kind, a, min(len(text), a + random.randrange(1, 9))) for a in (random.randrange(len(text)) for _ in range(n if text else 0))]
+        rows.append((i, text, spans("card", random.choice([0, 3, 40])), spans("secret", random.choice([0, 3, 40]))))
+    docs = spark.createDataFrame(rows, f"id int, text string, patterns {SPAN}, secrets {SPAN}")
+    found = docs.select("id", _apart(F.col("secrets"), F.col("patterns")).alias("apart"), masked(F.col("text"), F.concat("patterns", "secrets")).alias("masked"))
+    for r in found.collect():
+        _, text, patterns, secrets = rows[r.id]
+        assert sorted(map(tuple, r.apart)) == sorted(a for a in secrets if not any(a[1] < b[2] and b[1] < a[2] for b in patterns))
+        wanted, done = [], 0
+        for start, end, kind in sorted((a, b, k) for k, a, b in patterns + secrets):
+            if end > done:
+                wanted += [text[done:start], f"[{kind.upper()}]"]
+                done = end
+        assert r.masked == "".join(wanted) + text[done:]
+
+
+def test_many_spans_are_masked_in_time(spark):
+    seconds = []
+    for n in (5_000, 50_000):
+        docs = with_spans(table(spark, [(1, " ".join(f"a{i}@mail.test" for i in range(n)))]), SecretFinder())
+        begin = time.perf_counter()
+        assert docs.select(masked(F.col("text"), F.col("private_spans"))).first()[0] == " ".join(["[EMAIL]"] * n)
+        seconds.append(time.perf_counter() - begin)
+    assert seconds[1] < 30 * seconds[0] + 1  # the square would be 100 times
+
+
 def test_secrets_are_learned_without_labels_and_masked(spark):
     secret = [(i, f"please keep token = \"{i:08x}9f3b1c7e5a2d{i * 31:08x}\" safe") for i in range(40)]
     plain = [(100 + i, f"see chapter 1{i:02d}2024 and build-{i}/release.txt for it") for i in range(40)]

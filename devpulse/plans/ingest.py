@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from devpulse.operators import dedup, merge
 from devpulse.operators.normalize import EventRule
 from devpulse.plans.stages import ArchiveStages, in_window
+from devpulse.session import small_python_batches
 from devpulse.sources import lake as lk
 from devpulse.sources.lake import Lake
 from devpulse.sources.windows import WINDOW_END, WINDOW_START
@@ -138,7 +139,8 @@ def ingest_files(
     committed = lake.committed_keys()
 
     lines_path = lake.staging_path("lines", key)
-    ArchiveStages(todo, bot_patterns, rules).staging_frame().write.mode("overwrite").parquet(lines_path)
+    with small_python_batches(landed.sparkSession):
+        ArchiveStages(todo, bot_patterns, rules).staging_frame().write.mode("overwrite").parquet(lines_path)
     stages = ArchiveStages.from_staged(spark.read.parquet(lines_path), bot_patterns, rules)
 
     # Deduplicate within the batch once and stage the result: its row count (read from Parquet

@@ -9,8 +9,10 @@ from __future__ import annotations
 import datetime as dt
 import gzip
 import json
+import random
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from devpulse.plans.stages import ArchiveStages
@@ -212,3 +214,37 @@ def test_large_objects_are_inflated_once(monkeypatch):
         found, lines = archive._decode_file(content, both)
         assert (found, sum(text == line for _, text in lines)) == (status, count)
     assert len(seen) == 3
+
+
+def landed_rows(spark, contents):
+    rows = [(f"land/2024-01-15-{i}.json.gz", T, len(c or b""), c) for i, c in enumerate(contents)]
+    return spark.createDataFrame(rows, LANDED_SCHEMA)
+
+
+def test_python_gets_large_objects_in_pieces(spark, monkeypatch):
+    schema = archive._ARROW_SCHEMA
+
+    def batch_sizes(batches):
+        for batch in batches:
+            row = dict.fromkeys(schema.names) | {"status": "complete", "lines": batch.nbytes}
+            yield pa.RecordBatch.from_pylist([row], schema=schema)
+
+    monkeypatch.setattr(archive, "_decoder", lambda keep: batch_sizes)
+    landed = landed_rows(spark, [random.Random(1).randbytes(12 << 20)])  # made up, not even gzip
+    sizes = [r["lines"] for r in ArchiveStages(landed, PATTERNS).materialize().audit.collect()]
+    assert sum(sizes) >= 12 << 20 and max(sizes) < 6 << 20
+
+
+def test_large_objects_keep_every_line_in_order(spark):
+    made_up = random.Random(2)
+    texts = [made_up.randbytes(500).hex().encode() for _ in range(6_000)]  # 3 MB when compressed
+    whole = gz(b"\n".join(texts[:3_000])) + gz(b"\n" + b"\n".join(texts[3_000:])) + b"\0" * 20
+    corrupt = whole[:2_500_000] + b"\0" * 64 + whole[2_500_064:]
+    contents = [whole, corrupt, gz(texts[0]), b"", None]
+    landed = landed_rows(spark, contents).coalesce(1)
+    files = {r["file_hour"].hour: (r["status"], r["lines"], r["compressed_bytes"])
+             for r in archive.archive_audit(landed).collect()}
+    states = [("complete", 6_000), ("corrupt", 0), ("complete", 1), ("truncated", 0), ("truncated", 0)]
+    assert files == {i: (*state, len(c or b"")) for i, (state, c) in enumerate(zip(states, contents))}
+    lines = archive.archive_scan(landed).where("hour(file_hour) = 0").collect()
+    assert [(r["line_no"], bytes(r["line"])) for r in lines] == list(enumerate(texts, 1))
